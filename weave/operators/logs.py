@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weave.functions.ranking import with_row_number
 from weave.functions.times import format_datetime, leading_date, parse_date, parse_datetime
 from weave.schemas import LOG, LOG_COLUMNS
+from weave.session import ship_package
 
 # ---------------------------------------------------------------- loading
 
@@ -188,6 +189,7 @@ def format_rows(logs: DataFrame, template: str, cols: list[str], keep: list[str]
 
 def for_each_partition(df: DataFrame, action: Callable[[Iterable], None]) -> None:
     """Run ``action`` once per partition on the workers with an iterator of its rows."""
+    ship_package(df.sparkSession)
     df.foreachPartition(action)
 
 
@@ -203,6 +205,7 @@ def deliver_rows(df: DataFrame, action: Callable[[object], None] | None = None)
             n += 1
         delivered.add(n)
 
+    ship_package(df.sparkSession)
     df.foreachPartition(run)
     return delivered.value
 

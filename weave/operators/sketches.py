@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weave.session import ship_package
+
 
 def _shrink(summary: pd.Series, counters: int) -> pd.Series:
     """Subtract the (counters+1)-th largest count from all entries and drop those left at zero."""
@@ -37,6 +39,7 @@ def _summaries(column: str, counters: int):
 
 def heavy_hitters(items: DataFrame, column: str, k: int, counters: int) -> DataFrame:
     """The ``k`` most frequent values of ``column`` with estimated counts (``item``, ``count_est``)."""
+    ship_package(items.sparkSession)
     partial = items.select(column).mapInPandas(_summaries(column, counters), "item string, c long")
     merged = partial.groupBy("item").agg(F.sum("c").alias("c")).cache()
     # The merged summary has at most counters entries per task; shrinking it again needs only

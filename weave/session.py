@@ -55,3 +55,33 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty output folder for one run of ``job`` inside the work folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers (once per session).
+
+    Jobs with Pandas functions pickle references to package functions; workers must import them.
+    When the package is not installed on the cluster, it is zipped into the work folder and added
+    with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_weave_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{work_dir(spark)}/pyfiles/{uuid.uuid4().hex}"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        # A remote work folder: build the archive locally, then add it from there.
+        local = tempfile.mkdtemp(prefix="weave-pkg-")
+    archive = shutil.make_archive(os.path.join(local, "weave"), "zip", os.path.dirname(package_dir), "weave")
+    sc.addPyFile(archive)
+    sc._weave_shipped = True
