@@ -14,55 +14,49 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
-def fragment_columns(value: str = "value") -> dict[str, Column]:
-    """Expressions for ``reason`` (null when valid) and the typed ``key, value, sort, len``."""
-    j = F.try_parse_json(F.col(value))
-    f = {name: F.variant_get(j, f"$.{name}", "variant") for name in FIELDS}
-    kind = {name: F.schema_of_variant(f[name]) for name in FIELDS}
-    missing = None
-    for name in FIELDS:
-        m = f[name].isNull() | F.is_variant_null(f[name])
-        missing = m if missing is None else (missing | m)
-    sort = F.try_variant_get(j, "$.sort", "bigint")
-    length = F.try_variant_get(j, "$.len", "bigint")
-
-    def is_int(name: str, v: Column) -> Column:
-        return kind[name].isin(*INTEGER_TYPES) & v.between(INT_MIN, INT_MAX)
-
-    bad_type = ~(
-        (kind["key"] == "STRING") & (kind["value"] == "STRING") & is_int("sort", sort) & is_int("len", length)
-    )
-    reason = (
-        F.when(F.col(value).isNull() | j.isNull() | ~F.schema_of_variant(j).startswith("OBJECT"), "not_json")
-        .when(missing, "missing_field")
-        .when(bad_type, "bad_type")
-        .when((sort < 0) | (sort >= length), "out_of_range")
-    )
-    return {
-        "reason": reason,
-        "key": F.try_variant_get(j, "$.key", "string"),
-        "value": F.try_variant_get(j, "$.value", "string"),
-        "sort": sort.cast("int"),
-        "len": length.cast("int"),
-    }
-
-
 def classify_records(records: DataFrame) -> DataFrame:
     """Topic records with a ``reason`` column and the decoded fragment fields.
 
     ``reason`` is null for a valid fragment, else the first of ``not_json``, ``missing_field``,
-    ``bad_type`` or ``out_of_range`` that applies. The JSON text is parsed once per record.
+    ``bad_type`` or ``out_of_range`` that applies. The JSON text is parsed once per record and each
+    field is extracted once, in separate projections, so no parse is repeated per check.
     """
-    cols = fragment_columns("value")
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
-        "arrived",
-        F.col("value").alias("raw"),
-        cols["reason"].alias("reason"),
-        cols["key"].alias("f_key"),
-        cols["value"].alias("f_value"),
-        cols["sort"].alias("f_sort"),
-        cols["len"].alias("f_len"),
+    parsed = records.select(
+        "topic", "partition", "offset", "arrived", F.col("value").alias("raw"), F.try_parse_json("value").alias("_j")
+    )
+    fields = parsed.select(
+        "*",
+        F.schema_of_variant("_j").alias("_kind"),
+        *[F.variant_get("_j", f"$.{name}", "variant").alias(f"_v_{name}") for name in FIELDS],
+    )
+    typed = fields.select(
+        "topic", "partition", "offset", "arrived", "raw", "_j", "_kind",
+        *[(F.col(f"_v_{n}").isNull() | F.is_variant_null(f"_v_{n}")).alias(f"_miss_{n}") for n in FIELDS],
+        *[F.schema_of_variant(f"_v_{n}").alias(f"_t_{n}") for n in FIELDS],
+        F.try_variant_get("_v_key", "$", "string").alias("f_key"),
+        F.try_variant_get("_v_value", "$", "string").alias("f_value"),
+        F.try_variant_get("_v_sort", "$", "bigint").alias("_sort"),
+        F.try_variant_get("_v_len", "$", "bigint").alias("_len"),
+    )
+
+    def is_int(name: str) -> Column:
+        return F.col(f"_t_{name}").isin(*INTEGER_TYPES) & F.col(f"_{name}").between(INT_MIN, INT_MAX)
+
+    missing = F.col("_miss_key") | F.col("_miss_value") | F.col("_miss_sort") | F.col("_miss_len")
+    well_typed = (F.col("_t_key") == "STRING") & (F.col("_t_value") == "STRING") & is_int("sort") & is_int("len")
+    reason = (
+        F.when(F.col("raw").isNull() | F.col("_j").isNull() | ~F.col("_kind").startswith("OBJECT"), "not_json")
+        .when(missing, "missing_field")
+        .when(~well_typed, "bad_type")
+        .when((F.col("_sort") < 0) | (F.col("_sort") >= F.col("_len")), "out_of_range")
+    )
+    # The decoded fields leave through a one-row generator: a filter on ``reason`` then stays above
+    # it instead of being pushed beneath the parse, where it would repeat the parse per check.
+    decoded = F.struct(
+        reason.alias("reason"),
+        F.col("f_key").alias("f_key"),
+        F.col("f_value").alias("f_value"),
+        F.col("_sort").cast("int").alias("f_sort"),
+        F.col("_len").cast("int").alias("f_len"),
     )
+    return typed.select("topic", "partition", "offset", "arrived", "raw", F.inline(F.array(decoded)))
