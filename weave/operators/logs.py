@@ -187,6 +187,12 @@ def format_rows(logs: DataFrame, template: str, cols: list[str], keep: list[str]
     return logs.select(*keep, F.format_string(template, *args).alias("line"))
 
 
+def for_each_row(df: DataFrame, template: str, cols: list[str], action: Callable[[object], None]) -> int:
+    """Format each row with ``template`` (printf style, nulls as ``null``) and hand the line to
+    ``action`` on the workers; returns the number of lines delivered."""
+    return deliver_rows(format_rows(df, template, cols, keep=[]), action)
+
+
 def for_each_partition(df: DataFrame, action: Callable[[Iterable], None]) -> None:
     """Run ``action`` once per partition on the workers with an iterator of its rows."""
     ship_package(df.sparkSession)
