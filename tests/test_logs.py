@@ -8,6 +8,7 @@ from weave.plans import logs as P
 from weave.plans import messages as PM
 
 CASES = [
+    ("hourly_level_counts", P.HOURLY_LEVEL_COUNTS_SQL),
     ("project_columns", P.PROJECT_COLUMNS_SQL),
     ("filter_debug_logs", P.FILTER_DEBUG_LOGS_SQL),
     ("filter_waring_logs", P.FILTER_WARING_LOGS_SQL),

@@ -100,6 +100,18 @@ def daily_level_counts(logs: DataFrame) -> DataFrame:
     )
 
 
+def hourly_level_counts(logs: DataFrame) -> DataFrame:
+    """Rows per (hour, level) for rows whose ``times`` is a real date and time; the hour is the
+    timestamp truncated to the hour."""
+    ts = parse_datetime(F.col("times"))
+    return (
+        logs.select(F.date_trunc("hour", ts).alias("hour"), "level")
+        .filter(F.col("hour").isNotNull())
+        .groupBy("hour", "level")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def top_values(logs: DataFrame, column: str, k: int, count_name: str = "rows") -> DataFrame:
     """The ``k`` most frequent non-null values: rank, value, count; ties by value in byte order.
 

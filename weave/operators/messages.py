@@ -144,3 +144,17 @@ def split_messages(messages: DataFrame, key: str, text: str) -> DataFrame:
 def count_rows(df: DataFrame) -> DataFrame:
     """One row: the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+def arrival_lag(fragments: DataFrame) -> DataFrame:
+    """Per key: distinct positions received, first and last arrival, and the seconds between them.
+
+    The spread of a message's arrivals is what a reassembly state timeout must cover.
+    """
+    return fragments.groupBy("key").agg(
+        F.count_distinct("sort").cast("int").alias("positions"),
+        F.min("arrived").alias("first_arrived"),
+        F.max("arrived").alias("last_arrived"),
+    ).withColumn(
+        "span_seconds", (F.unix_micros("last_arrived") - F.unix_micros("first_arrived")) / F.lit(1_000_000.0)
+    )

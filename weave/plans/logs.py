@@ -82,6 +82,10 @@ def daily_level_counts(spark, tables_dir):
     return L.daily_level_counts(_logs(spark, tables_dir))
 
 
+def hourly_level_counts(spark, tables_dir):
+    return L.hourly_level_counts(_logs(spark, tables_dir))
+
+
 def top_client_ips(spark, tables_dir, k: int = 10):
     return L.top_values(_logs(spark, tables_dir), "ip", k)
 
@@ -257,3 +261,10 @@ SELECT line_id, id, f[2] AS type, f[3] AS level, f[4] AS ip, f[5] AS url, f[6] A
 """
 LOG_TSV_REJECTS_SQL = _TSV_PARSED + "SELECT line_id, file, line, reason FROM c WHERE reason IS NOT NULL"
 LOG_LEVEL_REPORT_SQL = "SELECT level, CAST(count(level) AS INT) AS num FROM weblogs GROUP BY level"
+HOURLY_LEVEL_COUNTS_SQL = r"""
+SELECT date_trunc('hour', ts) AS hour, level, count(*) AS rows FROM (
+  SELECT CASE WHEN regexp_full_match(times, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(times, '%Y-%m-%d %H:%M:%S') END AS ts, level
+  FROM weblogs
+) WHERE ts IS NOT NULL GROUP BY ALL
+"""
