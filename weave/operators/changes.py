@@ -24,8 +24,8 @@ def delivered(changes: DataFrame, families: DataFrame, since: int = 0) -> DataFr
     return (
         changes.filter(F.col("seq") > since)
         .join(declared(families, replicated_only=True), ["tbl", "family"], "left_semi")
-        .dropDuplicates(["seq", "pos"])
         .select(*CHANGE_COLUMNS)
+        .distinct()  # a redelivered event repeats its rows exactly
     )
 
 

@@ -269,8 +269,9 @@ def format_times(logs: DataFrame) -> DataFrame:
 
 
 def dedupe_by_id(logs: DataFrame) -> DataFrame:
-    """One row per id; rows sharing an id are copies of one record."""
-    return logs.dropDuplicates(["id"])
+    """One row per id. Rows sharing an id are identical copies of one record, so a hash-based
+    ``distinct`` suffices (``dropDuplicates`` on a key would need a sort-based aggregate)."""
+    return logs.distinct()
 
 
 def level_num(counts: DataFrame, cnt: str = "cnt") -> DataFrame:

@@ -18,8 +18,12 @@ ARRIVAL_ORDER = ["arrived", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per stored record: copies share topic, partition and offset."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per stored record.
+
+    Rows that share topic, partition and offset are identical copies of one record, so a plain
+    ``distinct`` (a hash aggregate, combined before the shuffle) keeps exactly one of each.
+    """
+    return records.distinct()
 
 
 def decode_fragments(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
