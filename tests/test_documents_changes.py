@@ -46,6 +46,7 @@ def test_search_caps_hits(spark):
 def test_event_with_only_name(spark):
     import datetime as dt
 
+    # A made-up change event naming a made-up person.
     ev = spark.createDataFrame(
         [(1, "people", "r1", 0, "info", "name", "Ann", dt.datetime(2026, 3, 2))],
         "seq long, tbl string, rowkey string, pos int, family string, qualifier string, value string, change_ts timestamp",
