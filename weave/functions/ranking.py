@@ -17,6 +17,17 @@ from weave.session import work_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its lower 33 bits
 
 
+def _partition_count(df: DataFrame) -> int:
+    """Range partitions for ``df``: its estimated size over the advisory partition size, capped
+    by the shuffle partition setting (the same sizing adaptive execution applies to shuffles)."""
+    spark = df.sparkSession
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target_bytes = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(1, min(cap, -(-size // max(1, target_bytes))))
+
+
 def with_row_number(
     df: DataFrame,
     order: list[Column | str],
@@ -32,7 +43,7 @@ def with_row_number(
     """
     spark = df.sparkSession
     work_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _partition_count(df)
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weave.operators.changes import sync_documents
 from weave.schemas import ROW_CHANGE
 from weave.sources.topics import read_file_stream
-from weave.streaming.reassembly import start
+from weave.streaming.runner import start, stream_session
 
 
 def run_change_sync(
@@ -19,6 +19,7 @@ def run_change_sync(
     out: str,
     subscription: str = "logger",
     trigger: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Append one person document per event with a delivered non-null cell to ``out/documents``.
 
@@ -26,7 +27,8 @@ def run_change_sync(
     dropped by (seq, pos) in the stream's state; every micro-batch's documents go to their own
     folder, rewritten on replay, so a restart adds no document twice. Write errors fail the batch.
     """
-    changes = read_file_stream(spark, source, ROW_CHANGE).dropDuplicates(["seq", "pos"])
+    session = stream_session(spark, state_partitions)
+    changes = read_file_stream(session, source, ROW_CHANGE).dropDuplicates(["seq", "pos"])
     families = families.cache()
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,7 @@ from weave.functions.tokens import split_tokens
 from weave.schemas import WORD_LINE
 from weave.session import ship_package
 from weave.sources.topics import read_file_stream
-from weave.streaming.reassembly import start
+from weave.streaming.runner import start, stream_session
 from weave.streaming.windows import WINDOW_SECONDS
 
 
@@ -27,18 +27,17 @@ def stream_tokens(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_word_count(spark: SparkSession, source: str, out: str, trigger: str | None = None):
+def run_word_count(spark: SparkSession, source: str, out: str, trigger: str | None = None,
+                   state_partitions: int | None = None):
     """Complete totals after each micro-batch to ``out/totals/batch_id=N``."""
-    counts = stream_tokens(read_file_stream(spark, source, WORD_LINE)).groupBy("word").agg(
+    counts = stream_tokens(read_file_stream(stream_session(spark, state_partitions), source, WORD_LINE)).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/totals/batch_id={batch_id}")
 
-    w = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint")
-    w = w.trigger(processingTime=trigger) if trigger else w.trigger(availableNow=True)
-    return w.start()
+    return start(counts, write, f"{out}/checkpoint", trigger, output_mode="complete")
 
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -84,11 +83,13 @@ def word_updates(lines: DataFrame) -> DataFrame:
     return out.select(F.timestamp_seconds("window_s").alias("batch_start"), "word", "count")
 
 
-def run_word_updates(spark: SparkSession, source: str, out: str, trigger: str | None = None):
+def run_word_updates(spark: SparkSession, source: str, out: str, trigger: str | None = None,
+                     state_partitions: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 
-    return start(word_updates(read_file_stream(spark, source, WORD_LINE)), write, f"{out}/checkpoint", trigger)
+    lines = read_file_stream(stream_session(spark, state_partitions), source, WORD_LINE)
+    return start(word_updates(lines), write, f"{out}/checkpoint", trigger)
 
 
 def read_updates(spark: SparkSession, out: str) -> DataFrame:
