@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weave.operators.changes import sync_documents
 from weave.schemas import ROW_CHANGE
 from weave.sources.topics import read_file_stream
-from weave.streaming.runner import start, stream_session
+from weave.streaming.runner import read_sink, start, stream_session
 
 
 def run_change_sync(
@@ -38,4 +38,5 @@ def run_change_sync(
 
 
 def read_documents(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/documents").drop("batch_id")
+    schema = "seq long, rowId string, name string, age int, email string, payload string"
+    return read_sink(spark, f"{out}/documents", schema).drop("batch_id")

@@ -17,7 +17,7 @@ from weave.functions.tokens import split_tokens
 from weave.schemas import WORD_LINE
 from weave.session import ship_package
 from weave.sources.topics import read_file_stream
-from weave.streaming.runner import start, stream_session
+from weave.streaming.runner import read_sink, start, stream_session
 from weave.streaming.windows import WINDOW_SECONDS
 
 
@@ -42,7 +42,7 @@ def run_word_count(spark: SparkSession, source: str, out: str, trigger: str | No
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
     """The totals written after the last micro-batch."""
-    totals = spark.read.parquet(f"{out}/totals")
+    totals = read_sink(spark, f"{out}/totals", "word string, count long, batch_id int")
     last = totals.agg(F.max("batch_id")).first()[0]
     return totals.filter(F.col("batch_id") == last).select("word", "count")
 
@@ -93,4 +93,4 @@ def run_word_updates(spark: SparkSession, source: str, out: str, trigger: str |
 
 
 def read_updates(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/updates").drop("batch_id")
+    return read_sink(spark, f"{out}/updates", "batch_start timestamp, word string, count long").drop("batch_id")
