@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weave.operators.changes import sync_documents
+from weave.operators.changes import CHANGE_COLUMNS, sync_documents
+from weave.operators.wide import declared
 from weave.schemas import ROW_CHANGE
 from weave.sources.topics import read_file_stream
 from weave.streaming.runner import read_sink, start, stream_session
@@ -40,3 +41,35 @@ def run_change_sync(
 def read_documents(spark: SparkSession, out: str) -> DataFrame:
     schema = "seq long, rowId string, name string, age int, email string, payload string"
     return read_sink(spark, f"{out}/documents", schema).drop("batch_id")
+
+
+def run_subscription(
+    spark: SparkSession,
+    source: str,
+    families: DataFrame,
+    out: str,
+    subscription: str,
+    since: int = 0,
+    trigger: str | None = None,
+    state_partitions: int | None = None,
+):
+    """Deliver changed cells of replicated families with ``seq > since`` to ``out/cells``, one row
+    per (seq, pos). The subscription's position is its checkpoint ``out/subscriptions/<name>``: a
+    restart resumes after the last delivered micro-batch."""
+    session = stream_session(spark, state_partitions)
+    replicated = declared(families, replicated_only=True).cache()
+    changes = read_file_stream(session, source, ROW_CHANGE).filter(F.col("seq") > since).dropDuplicates(["seq", "pos"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        cells = batch.join(replicated, ["tbl", "family"], "left_semi").select(*CHANGE_COLUMNS)
+        cells.write.mode("overwrite").parquet(f"{out}/cells/batch_id={batch_id}")
+
+    return start(changes, write, f"{out}/subscriptions/{subscription}", trigger)
+
+
+def read_cells(spark: SparkSession, out: str) -> DataFrame:
+    schema = (
+        "seq long, tbl string, rowkey string, pos int, family string, qualifier string, value string, "
+        "change_ts timestamp"
+    )
+    return read_sink(spark, f"{out}/cells", schema).drop("batch_id")
