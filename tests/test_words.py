@@ -1,6 +1,8 @@
 """Word jobs: hand-written split and clean cases, reference SQL, and sketch error bounds."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
@@ -70,3 +72,25 @@ def test_top_words_small_summary_still_bounded(spark):
     df = spark.createDataFrame(rows, "value string").repartition(4)
     got = {r.word: r.count_est for r in W.top_words(df, k=5, counters=50).collect()}
     assert "hot" in got and abs(got["hot"] - 3000) <= 9000 / 51
+
+LINE = st.text(alphabet=st.sampled_from([" ", " ", "\t", "\r", "a", "B", "é", "中", ".", ",", "-", '"', "?", "x", "\x01"]), max_size=12)
+
+
+def split_rule(line: str) -> list[str]:
+    if line and set(line) == {" "}:
+        return []
+    return line.rstrip(" ").split(" ")
+
+
+def clean_rule(token: str) -> str:
+    t = token.strip("".join(chr(i) for i in range(0x21)))
+    return "" if t in {".", '"', ",", "?", "-"} else t
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(LINE, min_size=1, max_size=40))
+def test_split_and_clean_follow_the_rules(spark, lines):
+    df = spark.createDataFrame([(t,) for t in lines], "v string")
+    got = df.select(split_tokens(F.col("v")).alias("t"), F.transform(split_tokens(F.col("v")), clean_token).alias("c")).collect()
+    assert [r.t for r in got] == [split_rule(t) for t in lines]
+    assert [r.c for r in got] == [[clean_rule(x) for x in split_rule(t)] for t in lines]

@@ -1,4 +1,4 @@
-"""Tokenising text lines with the split rules of the original word-count jobs.
+"""Tokenising text lines by single spaces.
 
 A line is split at every space (U+0020) after its trailing spaces are removed: leading and inner
 empty tokens stay, an empty line is one empty token, and an all-space line has no token. Other
