@@ -67,7 +67,7 @@ def rows_to_cells(spark, tables_dir):
     fragments, _ = M.decode_fragments(read_table(spark, tables_dir, "fragment_records"))
     rowkey = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
     cells = W.rows_to_cells(fragments, "mgs", "info", rowkey, ["key", "value", "sort", "len"])
-    _, target = _write_version(spark, W.upsert_cells(_current(spark, tables_dir), cells), "wide_mgs_put")
+    _write_version(spark, W.upsert_cells(_current(spark, tables_dir), cells), "wide_mgs_put")
     return cells
 
 
