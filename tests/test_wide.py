@@ -11,6 +11,7 @@ from weave.plans import messages as PM
 from weave.plans import wide as P
 
 CASES = [
+    ("wide_version_prune", P.WIDE_VERSION_PRUNE_SQL),
     ("wide_current_cells", P.WIDE_CURRENT_CELLS_SQL),
     ("wide_select_c1", P.WIDE_SELECT_C1_SQL),
     ("wide_scan", P.WIDE_SCAN_SQL),

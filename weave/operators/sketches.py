@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weave.session import ship_package
+from weave.session import ship_package, work_dir
 
 
 def _shrink(summary: pd.Series, counters: int) -> pd.Series:
@@ -41,7 +41,10 @@ def heavy_hitters(items: DataFrame, column: str, k: int, counters: int) -> DataF
     """The ``k`` most frequent values of ``column`` with estimated counts (``item``, ``count_est``)."""
     ship_package(items.sparkSession)
     partial = items.select(column).mapInPandas(_summaries(column, counters), "item string, c long")
-    merged = partial.groupBy("item").agg(F.sum("c").alias("c")).cache()
+    # At most ``counters`` rows per task: small enough to checkpoint, so the pass over the items
+    # is not repeated for the final selection.
+    work_dir(items.sparkSession)
+    merged = partial.groupBy("item").agg(F.sum("c").alias("c")).checkpoint(eager=True)
     # The merged summary has at most counters entries per task; shrinking it again needs only
     # its (counters+1)-th largest count, taken with a bounded top-k.
     top = merged.orderBy(F.desc("c")).limit(counters + 1).agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("m"))

@@ -6,7 +6,7 @@ jobs: every change produces a new version of the cell table rather than mutating
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weave.operators import messages as M
@@ -21,6 +21,22 @@ def current_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL_KEY).agg(latest.alias("c")).select(*CELL_KEY, "c.value", "c.version")
 
 
+def prune_versions(cells: DataFrame, families: DataFrame) -> DataFrame:
+    """Keep each cell's newest ``max_versions`` versions, as declared for its (tbl, family); a
+    version exported twice counts once, and cells of undeclared families are kept whole.
+
+    Versions are ranked within each cell key, so even the very wide row spreads over tasks by
+    qualifier."""
+    limits = families.groupBy("tbl", "family").agg(F.max("max_versions").alias("_keep"))
+    distinct = cells.select(*CELL_KEY, "value", "version").distinct()
+    ranked = distinct.join(limits, ["tbl", "family"], "left").withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*CELL_KEY).orderBy(F.desc("version"), F.desc("value")))
+    )
+    return ranked.filter(F.col("_keep").isNull() | (F.col("_rank") <= F.col("_keep"))).select(
+        *CELL_KEY, "value", "version"
+    )
+
+
 def declared(families: DataFrame, replicated_only: bool = False) -> DataFrame:
     """Distinct declared (tbl, family) pairs, optionally only those delivered to subscribers."""
     if replicated_only:

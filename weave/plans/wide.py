@@ -24,6 +24,14 @@ def _write_version(spark, df, job):
     return spark.read.parquet(target), target
 
 
+def wide_version_prune(spark, tables_dir):
+    """The cell table with at most the declared number of versions per cell, as a new version."""
+    cells = read_table(spark, tables_dir, "wide_cells")
+    pruned = W.prune_versions(cells, read_table(spark, tables_dir, "column_families"))
+    out, _ = _write_version(spark, pruned, "wide_pruned")
+    return out
+
+
 def wide_current_cells(spark, tables_dir):
     return _current(spark, tables_dir)
 
@@ -170,3 +178,13 @@ SELECT tbl, rowkey, family, qualifier, value FROM cur ANTI JOIN last USING (tbl,
 UNION ALL SELECT tbl, rowkey, family, qualifier, value FROM last WHERE value IS NOT NULL
 """
 WIDE_CREATE_SQL = "SELECT tbl, family, replicated, max_versions FROM column_families WHERE tbl = 'people'"
+WIDE_VERSION_PRUNE_SQL = """
+WITH d AS (SELECT DISTINCT tbl, rowkey, family, qualifier, value, version FROM wide_cells),
+l AS (SELECT tbl, family, max(max_versions) AS keep FROM column_families GROUP BY tbl, family),
+r AS (
+  SELECT d.*, l.keep,
+         row_number() OVER (PARTITION BY d.tbl, rowkey, d.family, qualifier ORDER BY version DESC, value DESC) AS rn
+  FROM d LEFT JOIN l ON d.tbl = l.tbl AND d.family = l.family
+)
+SELECT tbl, rowkey, family, qualifier, value, version FROM r WHERE keep IS NULL OR rn <= keep
+"""
