@@ -17,17 +17,6 @@ from weave.session import work_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its lower 33 bits
 
 
-def _partition_count(df: DataFrame) -> int:
-    """Range partitions for ``df``: its estimated size over the advisory partition size, capped
-    by the shuffle partition setting (the same sizing adaptive execution applies to shuffles)."""
-    spark = df.sparkSession
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    target = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    target_bytes = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(target))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(1, min(cap, -(-size // max(1, target_bytes))))
-
-
 def with_row_number(
     df: DataFrame,
     order: list[Column | str],
@@ -41,11 +30,12 @@ def with_row_number(
     be a key unless tied rows are interchangeable. The result stays range-partitioned and sorted, so
     writing it keeps the order within and across part files.
     """
-    spark = df.sparkSession
-    work_dir(spark)
-    n = partitions or _partition_count(df)
+    work_dir(df.sparkSession)
+    # Without an explicit count, adaptive execution sizes the range partitions from the data,
+    # merging only neighbouring ranges, so the global order is kept.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ordered = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
