@@ -49,6 +49,8 @@ def latest_totals(spark: SparkSession, out: str) -> DataFrame:
 
 def word_snapshot(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
     """Per-word totals after micro-batch ``batch_id``, from the aggregation's state store."""
+    # Reading state needs the session's state-store coordinator, which starts with the stream manager.
+    spark.streams
     state = spark.read.format("statestore").option("batchId", batch_id).load(checkpoint)
     return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
 
