@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from weave.llm.byte_bpe import encode_documents
 from weave.llm.class_lm import score_texts
 from weave.llm.exact_dedup import DigestIndex, match_documents
 from weave.llm.packing import pack_documents
+from weave.llm.quality import score_quality
 from weave.llm.simhash import near_duplicates
 from weave.llm.text import fold
+from weave.llm.toxicity import score_toxicity
 from weave.llm.url_filter import judge_urls
 from weave.session import run_dir
 from weave.sources.tables import read_table
@@ -66,3 +69,20 @@ def packed_pieces(spark: SparkSession, tables_dir: str, rank_file: str | None =
 def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its log10 probability under a class-based language model; a seventh is held out."""
     return score_texts(read_table(spark, tables_dir, "documents"), held_out=fold(F.col("doc_id"), 7) == 2)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the probability that it is toxic; a fifth is held out from training."""
+    return _held_out(score_toxicity, spark, tables_dir, folds=5, spared=0)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the probability that it is of good quality; a third is held out from training."""
+    return _held_out(score_quality, spark, tables_dir, folds=3, spared=1)
+
+
+def _held_out(classifier: Callable[..., DataFrame], spark: SparkSession, tables_dir: str, folds: int, spared: int) -> DataFrame:
+    """Score all documents with a ``classifier`` that learns from every fold but ``spared``."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    scores = classifier(docs, labels, learn=lambda key: fold(key, folds) != spared)
+    return scores.select("doc_id", (fold(F.col("doc_id"), folds) == spared).alias("held_out"), "score", "predicted")
