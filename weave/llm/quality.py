@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weave.llm.labelled import MAX_LABELLED, labelled_sample
+from weave.llm.text import free_name
 from weave.session import run_dir, ship_package
 
 COSINES = 256
@@ -89,15 +90,14 @@ def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return points[:, 0], np.maximum.accumulate(points[:, 1])
 
 
-def score_quality(
+def quality_of(
     docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], id_col: str = "doc_id", text_col: str = "text",
-    label: str = "quality", keep: bool = False, max_labelled: int = MAX_LABELLED,
-) -> DataFrame:
-    """One row per row of ``docs``: ``id_col``, ``score`` (probability of good quality) and ``predicted``.
+    label: str = "quality", max_labelled: int = MAX_LABELLED,
+) -> Column:
+    """Fit the model and return a column for ``docs``: the probability that ``text_col`` is of good quality.
 
     Learns from at most ``max_labelled`` labelled documents that ``learn`` (given the id column) allows;
-    without any, every score is one half. With ``keep``, the columns of ``docs`` stay and one column,
-    ``quality_score``, is added.
+    without any, every score is one half.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -115,8 +115,7 @@ def score_quality(
     at = F.posexplode("x").alias("k", "v")
     moments = sample.select(at).groupBy("k").agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("sd")).orderBy("k").toPandas()
     if moments.empty:
-        half = F.lit(0.5)
-        return docs.withColumn("quality_score", half) if keep else docs.select(id_col, half.alias("score"), F.lit(1).alias("predicted"))
+        return F.lit(0.5)
     cosines = Cosines(moments["mean"].to_numpy(), moments["sd"].to_numpy() + 1e-3)
 
     def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +138,16 @@ def score_quality(
             x = np.array([statistics(t.as_py()) for t in batch]).reshape(len(batch), -1)
             yield pa.array(np.interp(cosines(x) @ fitted, xs, ys) if len(x) else [], pa.float64())
 
-    scored = F.arrow_udf(score, "double")(F.col(text_col))
-    if keep:
-        return docs.withColumn("quality_score", scored)
-    return docs.select(F.col(id_col), scored.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return F.arrow_udf(score, "double")(F.col(text_col))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], id_col: str = "doc_id", **settings) -> DataFrame:
+    """One row per row of ``docs``: ``id_col``, ``score`` and ``predicted`` (1 from a score of one half)."""
+    scores = docs.select(F.col(id_col), quality_of(docs, labels, learn, id_col, **settings).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], **settings) -> DataFrame:
+    """The rows of ``docs`` with a score of one half or more, with the same columns."""
+    score = free_name(docs, "quality_score")
+    return docs.withColumn(score, quality_of(docs, labels, learn, **settings)).filter(F.col(score) >= 0.5).drop(score)

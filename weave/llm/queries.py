@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from weave.llm.byte_bpe import encode_documents
 from weave.llm.class_lm import score_texts
 from weave.llm.exact_dedup import DigestIndex, match_documents
+from weave.llm.html_text import extract_text
+from weave.llm.neighbours import nearest
 from weave.llm.packing import pack_documents
 from weave.llm.quality import score_quality
 from weave.llm.simhash import near_duplicates
@@ -86,3 +88,13 @@ def _held_out(classifier: Callable[..., DataFrame], spark: SparkSession, tables_
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     scores = classifier(docs, labels, learn=lambda key: fold(key, folds) != spared)
     return scores.select("doc_id", (fold(F.col("doc_id"), folds) == spared).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors for every vector whose id is divisible by 20."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), is_query=F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(read_table(spark, tables_dir, "pages"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weave.llm.labelled import MAX_LABELLED, labelled_sample
+from weave.llm.text import free_name
 from weave.session import run_dir, ship_package
 
 STEM = 4
@@ -126,14 +127,13 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float,
     return w[0] / scale, w[1]
 
 
-def score_toxicity(
+def toxicity_of(
     docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], id_col: str = "doc_id", text_col: str = "text",
-    label: str = "toxic", keep: bool = False, max_labelled: int = MAX_LABELLED,
-) -> DataFrame:
-    """One row per row of ``docs``: ``id_col``, ``score`` (probability of being toxic) and ``predicted``.
+    label: str = "toxic", max_labelled: int = MAX_LABELLED,
+) -> Column:
+    """Train the models and return a column for ``docs``: the probability that ``text_col`` is toxic.
 
     Learns from at most ``max_labelled`` labelled documents that ``learn`` (given the id column) allows.
-    With ``keep``, the columns of ``docs`` stay and one column, ``toxicity_score``, is added.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -153,7 +153,16 @@ def score_toxicity(
     ratio_of = F.arrow_udf(ratio, "double")
     spare = sample.filter("spare").select(ratio_of("text").alias("x"), "y").toPandas()
     slope, offset = logistic(spare["x"].to_numpy(float), spare["y"].to_numpy(float))
-    score = 1 / (1 + F.exp(-(ratio_of(F.col(text_col)) * float(slope) + float(offset))))
-    if keep:
-        return docs.withColumn("toxicity_score", score)
-    return docs.select(F.col(id_col), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return 1 / (1 + F.exp(-(ratio_of(F.col(text_col)) * float(slope) + float(offset))))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], id_col: str = "doc_id", **settings) -> DataFrame:
+    """One row per row of ``docs``: ``id_col``, ``score`` and ``predicted`` (1 from a score of one half)."""
+    scores = docs.select(F.col(id_col), toxicity_of(docs, labels, learn, id_col, **settings).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], **settings) -> DataFrame:
+    """The rows of ``docs`` with a score below one half, with the same columns."""
+    score = free_name(docs, "toxicity_score")
+    return docs.withColumn(score, toxicity_of(docs, labels, learn, **settings)).filter(F.col(score) < 0.5).drop(score)
