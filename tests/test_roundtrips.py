@@ -63,9 +63,9 @@ def test_put_is_idempotent_on_real_tables(spark):
 
 
 def test_grouping_case(spark):
-    rows = [("cl1", 90), ("cl2", 91), ("cl3", 97), ("cl1", 96), ("cl1", 89), ("cl3", 90), ("cl2", 60)]
+    rows = [("east", 4), ("west", 11), ("east", 2), ("north", 7), ("west", -3), ("east", 4)]
     df = spark.createDataFrame(rows, "key string, score int")
     got = {r.key: r["values"] for r in group_values(df, "key", "score").collect()}
-    assert got == {"cl1": [89, 90, 96], "cl2": [60, 91], "cl3": [90, 97]}
+    assert got == {"east": [2, 4, 4], "west": [-3, 11], "north": [7]}
     sums = {r.key: r.total for r in sum_by_key(df, "key", "score").collect()}
-    assert sums == {"cl1": 275, "cl2": 151, "cl3": 187}
+    assert sums == {"east": 10, "west": 8, "north": 7}

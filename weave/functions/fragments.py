@@ -1,7 +1,9 @@
 """Decoding fragment records: JSON text to typed fragments, with a reason for every reject.
 
 The JSON is parsed once into a VARIANT, so the type of each field can be checked exactly
-(a quoted ``"3"`` is a string, ``3`` an integer) without a Python round trip.
+(a quoted ``"3"`` is a string, ``3`` an integer) without a Python round trip. The parser ignores what
+follows the first value, so the text is parsed as the first element of an array that must end right
+after it. An object that names one field twice has no single meaning and counts as ``not_json``.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ def classify_records(records: DataFrame) -> DataFrame:
     field is extracted once, in separate projections, so no parse is repeated per check.
     """
     parsed = records.select(
-        "topic", "partition", "offset", "arrived", F.col("value").alias("raw"), F.try_parse_json("value").alias("_j")
+        "topic", "partition", "offset", "arrived", F.col("value").alias("raw"), F.try_parse_json(F.concat(F.lit("["), "value", F.lit(",7]"))).alias("_a")
     )
+    whole = (F.try_variant_get("_a", "$[1]", "int") == 7) & F.variant_get("_a", "$[2]", "variant").isNull()
+    parsed = parsed.select("*", F.when(whole, F.variant_get("_a", "$[0]", "variant")).alias("_j")).drop("_a")
     fields = parsed.select(
         "*",
         F.schema_of_variant("_j").alias("_kind"),
@@ -56,7 +60,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.col("f_key").alias("f_key"),
         F.col("f_value").alias("f_value"),
-        F.col("_sort").cast("int").alias("f_sort"),
-        F.col("_len").cast("int").alias("f_len"),
+        F.col("_sort").try_cast("int").alias("f_sort"),
+        F.col("_len").try_cast("int").alias("f_len"),
     )
     return typed.select("topic", "partition", "offset", "arrived", "raw", F.inline(F.array(decoded)))

@@ -18,7 +18,7 @@ LONE_PUNCTUATION = [".", '"', ",", "?", "-"]
 
 def split_tokens(line: Column) -> Column:
     """The line's tokens as an array."""
-    return F.when(line.rlike("^ +$"), F.array().cast("array<string>")).otherwise(F.split(F.rtrim(line), " ", -1))
+    return F.when(line.rlike(r"^ +\z"), F.array().cast("array<string>")).otherwise(F.split(F.rtrim(line), " ", -1))
 
 
 def clean_token(token: Column) -> Column:

@@ -16,7 +16,7 @@ from weave.operators.wide import declared
 from weave.schemas import PERSON_FIELDS
 
 CHANGE_COLUMNS = ["seq", "tbl", "rowkey", "pos", "family", "qualifier", "value", "change_ts"]
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def delivered(changes: DataFrame, families: DataFrame, since: int = 0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ def parse_tsv_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     body = F.when(raw.endswith("\r"), F.expr(f"substr(`{line}`, 1, length(`{line}`) - 1)")).otherwise(raw)
     fields = F.split(body, "\t", -1)
     id_text = F.trim(F.get(fields, 0))
-    parsed_id = F.when(id_text.rlike(r"^-?[0-9]+$"), id_text.try_cast("bigint"))  # try_cast: overflow -> null
+    parsed_id = F.when(id_text.rlike(r"^-?[0-9]+\z"), id_text.try_cast("bigint"))  # try_cast: overflow -> null
     reason = F.when(F.size(fields) < 6, "too_few_fields").when(parsed_id.isNull(), "bad_id")
     return lines.withColumn("fields", fields).withColumn("id", parsed_id).withColumn("reason", reason)
 
@@ -132,11 +133,12 @@ def approx_distinct_by(logs: DataFrame, key: str, column: str, lg_k: int = 14) -
     """Exact rows and a sketch estimate of distinct non-null ``column`` values per ``key``.
 
     Each group keeps one HyperLogLog sketch of 2**lg_k slots (exact while it is small), merged
-    across tasks, so memory does not grow with the data.
+    across tasks, so memory does not grow with the data. Sketches skip empty text, so every value
+    gets a character in front.
     """
     return logs.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).alias("ips_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), lg_k)).alias("ips_est"),
     )
 
 
@@ -211,15 +213,19 @@ def for_each_partition(df: DataFrame, action: Callable[[Iterable], None]) -> Non
     df.foreachPartition(action)
 
 
-def deliver_rows(df: DataFrame, action: Callable[[object], None] | None = None) -> int:
+def log_row(row) -> None:
+    """The default action: write the row to the worker's log."""
+    logging.getLogger("weave.rows").info("%s", row)
+
+
+def deliver_rows(df: DataFrame, action: Callable[[object], None] = log_row) -> int:
     """Hand every row to ``action`` on the workers; returns the number of rows delivered."""
     delivered = df.sparkSession.sparkContext.accumulator(0)
 
     def run(rows):
         n = 0
         for r in rows:
-            if action is not None:
-                action(r)
+            action(r)
             n += 1
         delivered.add(n)
 
@@ -279,7 +285,7 @@ def level_num(counts: DataFrame, cnt: str = "cnt") -> DataFrame:
     return counts.select("level", F.col(cnt).cast("int").alias("num"))
 
 
-def explore(logs: DataFrame, action: Callable[[object], None] | None = None) -> DataFrame:
+def explore(logs: DataFrame, action: Callable[[object], None] = log_row) -> DataFrame:
     """Interactive exploration steps over a log table; returns each step's row count.
 
     Steps: schema, preview, projection, renamed projection, SQL filter, chained filter, level

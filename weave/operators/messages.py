@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from weave.functions.fragments import classify_records
 from weave.functions.ranking import with_row_number
-from weave.sources.tables import spread_if_narrow
 
 RECORD_ID = ["topic", "partition", "offset"]
 # "Earliest wins" among fragments for the same position.
@@ -36,8 +35,6 @@ def decode_fragments(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame
     """
     if dedupe:
         records = distinct_records(records)
-    else:
-        records = spread_if_narrow(records)
     classified = classify_records(records)
     fragments = classified.filter(F.col("reason").isNull()).select(
         F.col("f_key").alias("key"),

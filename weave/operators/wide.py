@@ -129,7 +129,7 @@ def rows_to_cells(records: DataFrame, tbl: str, family: str, rowkey: Column, col
 
 
 def _int_text(c: Column) -> Column:
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("int"))
 
 
 def stored_fragments(current: DataFrame, tbl: str = "mgs", family: str = "info") -> DataFrame:
@@ -169,6 +169,15 @@ def apply_changes(current: DataFrame, changes: DataFrame, families: DataFrame, s
     return kept.unionByName(last.filter(F.col("value").isNotNull()))
 
 
+def declared_families(spark: SparkSession, name: str) -> list[tuple[str, bool, int]]:
+    """Families of wide table ``name`` with their replication flags and version limits, as it declares them."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return [
+        (f, props[f"family.{f}.replicated"] == "true", int(props[f"family.{f}.max_versions"]))
+        for f in props.get("families", "").split(",") if f
+    ]
+
+
 def create_table(spark: SparkSession, name: str, families: list[tuple[str, bool, int]], location: str) -> bool:
     """Create wide table ``name`` if absent, recording its families and replication flags as table
     properties. Returns whether it was created."""

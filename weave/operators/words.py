@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weave.functions.tokens import clean_token, split_tokens
-from weave.operators.logs import deliver_rows
+from weave.operators.logs import deliver_rows, log_row
 from weave.operators.sketches import heavy_hitters
 from weave.sources.files import read_text
 
@@ -41,7 +41,7 @@ def word_count(lines: DataFrame, text: str = "value", clean: bool = True) -> Dat
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_count_file(spark: SparkSession, path: str, action: Callable[[object], None] | None = None) -> DataFrame:
+def word_count_file(spark: SparkSession, path: str, action: Callable[[object], None] = log_row) -> DataFrame:
     """Count cleaned words of the text files at ``path``; each (word, count) goes to ``action`` on the workers."""
     counts = word_count(read_text(spark, path, line_sep="\n"), "value").cache()
     deliver_rows(counts, action)

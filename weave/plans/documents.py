@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from weave.operators import documents as D
@@ -56,13 +58,15 @@ def trade_apply_ops(spark, tables_dir):
     return _write_collection(spark, docs.select("_id", *TRADE_FIELDS), "trade_ops_applied")
 
 
-def trade_collection_drop(spark, tables_dir, name: str = "trade_docs"):
-    """Index the trades into collection table ``name``, then drop the whole collection.
+def trade_collection_drop(spark, tables_dir, name: str | None = None):
+    """Index the trades into a new collection table, then drop the whole collection with its files.
 
+    Without ``name`` the table gets a name of its own. An existing table is never touched: the job fails.
     Returns one row: the collection, how many documents it held, and whether it still exists.
     """
+    name = name or f"trade_docs_{uuid.uuid4().hex}"
     docs = _docs(spark, tables_dir)
-    docs.write.mode("overwrite").option("path", run_dir(spark, "trade_docs_table")).saveAsTable(name)
+    docs.write.mode("errorifexists").saveAsTable(name)
     held = spark.table(name).agg(F.count(F.lit(1)).alias("documents")).first()["documents"]
     D.drop_collection(spark, name)
     exists = spark.catalog.tableExists(name)

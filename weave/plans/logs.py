@@ -50,10 +50,10 @@ def self_join_logs(spark, tables_dir):
     return L.self_join(_logs(spark, tables_dir))
 
 
-def ip_url_lines(spark, tables_dir):
-    """``ip:url`` per row; every line is also handed to a per-row action on the workers."""
+def ip_url_lines(spark, tables_dir, action=L.log_row):
+    """``ip:url`` per row; every line is also handed to ``action`` on the workers."""
     lines = L.format_rows(_logs(spark, tables_dir), "%s:%s", ["ip", "url"])
-    L.deliver_rows(lines)
+    L.deliver_rows(lines, action)
     return lines
 
 

@@ -96,11 +96,12 @@ def wide_apply_changes(spark, tables_dir, since: int | None = None):
 
 
 def wide_create(spark, tables_dir, tbl: str = "people"):
-    """Create wide table ``tbl`` (as ``wide_<tbl>``) if absent; returns its declared families."""
+    """Create wide table ``tbl`` (as ``wide_<tbl>``) if absent; returns the families that the table declares."""
     families = read_table(spark, tables_dir, "column_families").filter(F.col("tbl") == tbl)
     declared = [(r.family, r.replicated, r.max_versions) for r in families.collect()]
     W.create_table(spark, f"wide_{tbl}", declared, run_dir(spark, f"wide_table_{tbl}"))
-    return families.select("tbl", "family", "replicated", "max_versions")
+    rows = [(tbl, *family) for family in W.declared_families(spark, f"wide_{tbl}")]
+    return spark.createDataFrame(rows, "tbl string, family string, replicated boolean, max_versions int")
 
 
 # Reference SQL (DuckDB dialect).

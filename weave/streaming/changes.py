@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from weave.operators.changes import CHANGE_COLUMNS, sync_documents
 from weave.operators.wide import declared
 from weave.schemas import ROW_CHANGE
-from weave.sources.topics import read_file_stream
+from weave.sources.topics import open_stream
 from weave.streaming.runner import read_sink, start, stream_session
 
 
 def run_change_sync(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     families: DataFrame,
     out: str,
     subscription: str = "logger",
@@ -29,7 +29,7 @@ def run_change_sync(
     folder, rewritten on replay, so a restart adds no document twice. Write errors fail the batch.
     """
     session = stream_session(spark, state_partitions)
-    changes = read_file_stream(session, source, ROW_CHANGE).dropDuplicates(["seq", "pos"])
+    changes = open_stream(session, source, ROW_CHANGE).dropDuplicates(["seq", "pos"])
     families = families.cache()
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +45,7 @@ def read_documents(spark: SparkSession, out: str) -> DataFrame:
 
 def run_subscription(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     families: DataFrame,
     out: str,
     subscription: str,
@@ -58,7 +58,7 @@ def run_subscription(
     restart resumes after the last delivered micro-batch."""
     session = stream_session(spark, state_partitions)
     replicated = declared(families, replicated_only=True).cache()
-    changes = read_file_stream(session, source, ROW_CHANGE).filter(F.col("seq") > since).dropDuplicates(["seq", "pos"])
+    changes = open_stream(session, source, ROW_CHANGE).filter(F.col("seq") > since).dropDuplicates(["seq", "pos"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         cells = batch.join(replicated, ["tbl", "family"], "left_semi").select(*CHANGE_COLUMNS)

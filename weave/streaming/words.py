@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from weave.functions.tokens import split_tokens
 from weave.schemas import WORD_LINE
 from weave.session import ship_package
-from weave.sources.topics import read_file_stream
+from weave.sources.topics import open_stream
 from weave.streaming.runner import read_sink, start, stream_session
 from weave.streaming.windows import WINDOW_SECONDS
 
@@ -27,10 +27,10 @@ def stream_tokens(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_word_count(spark: SparkSession, source: str, out: str, trigger: str | None = None,
+def run_word_count(spark: SparkSession, source: str | DataFrame, out: str, trigger: str | None = None,
                    state_partitions: int | None = None):
     """Complete totals after each micro-batch to ``out/totals/batch_id=N``."""
-    counts = stream_tokens(read_file_stream(stream_session(spark, state_partitions), source, WORD_LINE)).groupBy("word").agg(
+    counts = stream_tokens(open_stream(stream_session(spark, state_partitions), source, WORD_LINE)).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
 
@@ -85,12 +85,12 @@ def word_updates(lines: DataFrame) -> DataFrame:
     return out.select(F.timestamp_seconds("window_s").alias("batch_start"), "word", "count")
 
 
-def run_word_updates(spark: SparkSession, source: str, out: str, trigger: str | None = None,
+def run_word_updates(spark: SparkSession, source: str | DataFrame, out: str, trigger: str | None = None,
                      state_partitions: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 
-    lines = read_file_stream(stream_session(spark, state_partitions), source, WORD_LINE)
+    lines = open_stream(stream_session(spark, state_partitions), source, WORD_LINE)
     return start(word_updates(lines), write, f"{out}/checkpoint", trigger)
 
 
