@@ -102,6 +102,13 @@ def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tup
     return query[kept], ids[kept], scores[kept]
 
 
+def _joined(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best of several results."""
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    return _best(*[np.concatenate(c) for c in zip(*found)], k)
+
+
 def _ranked(members: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query``, ``id`` and ``score`` of the best candidates that share a bucket with a query."""
     counts = members.groupBy("bucket").count().filter(F.col("count") > MAX_BUCKET)
@@ -125,8 +132,11 @@ def _ranked(members: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 yield ids[at + i], other[j], np.einsum("ij,ij->i", x[at + i], y[j])
 
         def ready() -> pa.RecordBatch:
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 2 + [np.empty(0)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in _best(*columns, k)], ["query", "id", "score"])
+            asked, ids, scores = _joined(found, k)
+            starts = np.flatnonzero(np.r_[True, asked[1:] != asked[:-1]][: len(asked)])
+            ends = pa.array(np.r_[starts, len(asked)], pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(c)) for c in (ids, scores)]
+            return pa.RecordBatch.from_arrays([pa.array(asked[starts]), *lists], ["query", "ids", "scores"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -148,10 +158,22 @@ def _ranked(members: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                             found, size = [], 0
         yield ready()
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            ids, scores = (batch[c].flatten().to_numpy() for c in ("ids", "scores"))
+            lengths = batch["ids"].value_lengths().to_numpy()
+            found.append((np.repeat(batch["query"].to_numpy(), lengths), ids, scores))
+            size += len(ids)
+            if size > GATHERED:
+                found = [_joined(found, k)]
+                size = 0
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in _joined(found, k)], ["query", "id", "score"])
+
     sorted_rows = both.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "asks")
-    rows = sorted_rows.mapInArrow(run, "query bigint, id bigint, score double").distinct()
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    return rows.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k).drop("place")
+    # One row per query and task; what the tasks found for a query is merged where its rows meet.
+    rows = sorted_rows.mapInArrow(run, "query bigint, ids array<bigint>, scores array<double>")
+    return rows.repartition("query").mapInArrow(merge, "query bigint, id bigint, score double")
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", hashing: Hashing = Hashing()) -> DataFrame:
