@@ -8,6 +8,7 @@ from weave.operators import changes as C
 from weave.operators import documents as D
 from weave.plans import changes as PC
 from weave.plans import documents as PD
+from weave.plans import wide as PW
 
 CASES = [
     (PD, "trade_index_bulk", PD.TRADE_INDEX_BULK_SQL),
@@ -53,3 +54,20 @@ def test_event_with_only_name(spark):
     )
     r = C.to_records(ev).first()
     assert (r.rowId, r.name, r.age, r.email, r.payload) == ("r1", "Ann", 0, None, None)
+
+
+@pytest.mark.parametrize("job", [PC.person_current, PW.wide_apply_changes])
+def test_merge_resumes_after_the_last_event(spark, scratch, job):
+    source = tables_dir("odd")
+    changes = spark.read.parquet(f"{source}/row_changes.parquet")
+    middle = changes.approxQuantile("seq", [0.5], 0.0)[0]
+    for part, rows in (("early", changes.filter(f"seq <= {middle}")), ("all", changes), ("late", changes.filter(f"seq > {middle}"))):
+        rows.write.parquet(f"{scratch}/{part}/row_changes.parquet")
+        for table in ("column_families", "wide_cells"):
+            spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{scratch}/{part}/{table}.parquet")
+    key = lambda df: sorted(map(repr, df.collect()))
+    job(spark, f"{scratch}/early", target=f"{scratch}/kept")
+    merged = key(job(spark, f"{scratch}/late", target=f"{scratch}/kept"))
+    assert merged == key(job(spark, f"{scratch}/all"))
+    # Without newer events the table stays as it is.
+    assert key(job(spark, f"{scratch}/early", target=f"{scratch}/kept")) == merged

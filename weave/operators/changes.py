@@ -47,27 +47,38 @@ def event_payload(changes: DataFrame, tbl: str, family: str, qualifier: str) ->
     return changes.groupBy("seq").agg(F.max("rowkey").alias("rowkey"), _last(F.col("value"), match).alias("payload"))
 
 
-def to_records(changes: DataFrame) -> DataFrame:
-    """One person record per event: seq, rowId, name, age, email, payload from the last non-null
-    cell of each qualifier; age parsed as an integer, 0 when absent or not an integer."""
+def event_fields(changes: DataFrame) -> DataFrame:
+    """Per event: seq, rowkey, and for each person field its last non-null cell as (pos, value).
+
+    The rows of an event that was read in parts, or twice, are merged by ``merge_fields``."""
     def last_set(q: str) -> Column:
-        return _last(F.col("value"), (F.col("qualifier") == q) & F.col("value").isNotNull())
-
-    return changes.groupBy("seq").agg(
-        F.max("rowkey").alias("rowId"),
-        last_set("name").alias("name"),
-        parse_age(last_set("age")).alias("age"),
-        last_set("email").alias("email"),
-        last_set("payload").alias("payload"),
-    )
+        is_set = (F.col("qualifier") == q) & F.col("value").isNotNull() & F.col("pos").isNotNull()
+        return F.max(F.when(is_set, F.struct("pos", "value"))).alias(q)
 
+    return changes.groupBy("seq").agg(F.max("rowkey").alias("rowkey"), *[last_set(q) for q in PERSON_FIELDS])
 
-def sync_documents(changes: DataFrame, families: DataFrame) -> DataFrame:
-    """Person documents for events with at least one delivered non-null cell (one per event)."""
-    cells = changes.join(declared(families, replicated_only=True), ["tbl", "family"], "left_semi").filter(
-        F.col("value").isNotNull()
-    )
-    return to_records(cells)
+
+def merge_fields(parts: DataFrame) -> DataFrame:
+    """One row per event from any number of ``event_fields`` rows."""
+    return parts.groupBy("seq").agg(F.max("rowkey").alias("rowkey"), *[F.max(q).alias(q) for q in PERSON_FIELDS])
+
+
+def person_records(events: DataFrame) -> DataFrame:
+    """Events as person records: seq, rowId, name, age (0 when absent or not an integer), email, payload."""
+    return events.select(
+        "seq", F.col("rowkey").alias("rowId"), "name.value", parse_age(F.col("age.value")), "email.value", "payload.value"
+    ).toDF("seq", "rowId", *PERSON_FIELDS)
+
+
+def to_records(changes: DataFrame) -> DataFrame:
+    """One person record per event, from the last non-null cell of each qualifier."""
+    return person_records(event_fields(changes))
+
+
+def delivered_values(changes: DataFrame, families: DataFrame) -> DataFrame:
+    """Non-null cells of replicated families, redelivered copies included."""
+    replicated = declared(families, replicated_only=True)
+    return changes.join(replicated, ["tbl", "family"], "left_semi").filter(F.col("value").isNotNull())
 
 
 def person_cells(changes: DataFrame, families: DataFrame, since: int = 0) -> DataFrame:

@@ -33,7 +33,9 @@ def index_documents(rows: DataFrame, doc_type: str, fields: list[str]) -> DataFr
     )
     first = F.col("_chunk") * COPY_CHUNK + 1
     last = F.least(n, (F.col("_chunk") + 1) * COPY_CHUNK)
-    copies = chunks.select(*fields, F.explode(F.sequence(first, last)).alias("_copy"))
+    # A row with very many copies is written out by several tasks.
+    spread = chunks.repartition(*fields, "_chunk")
+    copies = spread.select(*fields, F.explode(F.sequence(first, last)).alias("_copy"))
     return copies.select(F.lit(doc_type).alias("_type"), document_id(fields, F.col("_copy")).alias("_id"), *fields)
 
 

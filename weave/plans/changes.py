@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from weave.operators import changes as C
 from weave.session import run_dir
-from weave.sources.files import write_parquet
 from weave.sources.tables import read_table
+from weave.sources.versions import last_version, write_version
 
 
 def read_changes(spark, tables_dir, since: int = 0):
@@ -21,17 +23,19 @@ def changes_to_records(spark, tables_dir):
     return C.to_records(read_table(spark, tables_dir, "row_changes"))
 
 
-def person_current(spark, tables_dir):
-    """Merge replicated person-field changes into a current-record table; the merged table and the
-    last merged seq are written so the next merge resumes after it."""
-    changes = read_table(spark, tables_dir, "row_changes")
-    families = read_table(spark, tables_dir, "column_families")
-    merged = C.merge_person_records(None, C.person_cells(changes, families))
-    target = run_dir(spark, "person_current")
-    write_parquet(merged, target)
-    out = spark.read.parquet(target)
-    out.agg({"last_seq": "max"}).withColumnRenamed("max(last_seq)", "last_seq").write.json(f"{target}_progress")
-    return out
+def person_current(spark, tables_dir, target: str | None = None):
+    """Merge replicated person-field changes into the current-record table kept in ``target``.
+
+    Events after the last one merged there are read; without ``target`` a new table is started."""
+    target = target or run_dir(spark, "person_current")
+    current, done = last_version(spark, target)
+    done = done or 0
+    changes = read_table(spark, tables_dir, "row_changes").filter(F.col("seq") > done)
+    last = changes.agg(F.max("seq")).first()[0]
+    if last is None and current is not None:
+        return current
+    cells = C.person_cells(changes, read_table(spark, tables_dir, "column_families"), done)
+    return write_version(C.merge_person_records(current, cells), target, last or done)
 
 
 # Reference SQL (DuckDB dialect).

@@ -37,7 +37,8 @@ def trade_index_bulk(spark, tables_dir):
 
 
 def trade_search(spark, tables_dir, query: str = "b", size: int = 200):
-    return D.search(_docs(spark, tables_dir), "tradeType", query, size)
+    """Search the trades by type; they are indexed once and the stored collection is searched."""
+    return D.search(_write_collection(spark, _docs(spark, tables_dir), "trade_searched"), "tradeType", query, size)
 
 
 def trade_update(spark, tables_dir):

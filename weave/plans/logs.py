@@ -72,7 +72,7 @@ def format_log_times(spark, tables_dir):
 
 
 def log_dedupe_by_id(spark, tables_dir):
-    """One row per id, written as Parquet (replacing the target) and read back."""
+    """One row per id, written as Parquet and read back."""
     target = run_dir(spark, "weblogs_dedup")
     write_parquet(L.dedupe_by_id(_logs(spark, tables_dir)), target)
     return spark.read.parquet(target)
@@ -94,20 +94,20 @@ def approx_distinct_ips(spark, tables_dir):
     return L.approx_distinct_by(_logs(spark, tables_dir), "level", "ip")
 
 
-def _export(spark, tables_dir, line, job, offset, count):
+def _export(spark, tables_dir, line, job, offset, count, target):
     out = L.export_page(_logs(spark, tables_dir), line, offset, count)
-    write_lines(out, "line", run_dir(spark, job), line_sep="\r\n")
+    write_lines(out, "line", target or run_dir(spark, job), line_sep="\r\n")
     return out
 
 
-def log_export_tsv(spark, tables_dir, offset: int = 0, count: int | None = None):
-    """A page of logs by id as tab-separated CRLF text with dates only; returns (row, line)."""
-    return _export(spark, tables_dir, L.tsv_line(), "logs_tsv", offset, count)
+def log_export_tsv(spark, tables_dir, offset: int = 0, count: int | None = None, target: str | None = None):
+    """A page of logs by id as tab-separated CRLF text with dates only, in the new folder ``target``; returns (row, line)."""
+    return _export(spark, tables_dir, L.tsv_line(), "logs_tsv", offset, count, target)
 
 
-def log_export_jsonl(spark, tables_dir, offset: int = 0, count: int | None = None):
-    """A page of logs by id as CRLF JSON lines with dates only; returns (row, line)."""
-    return _export(spark, tables_dir, L.json_line(), "logs_jsonl", offset, count)
+def log_export_jsonl(spark, tables_dir, offset: int = 0, count: int | None = None, target: str | None = None):
+    """A page of logs by id as CRLF JSON lines with dates only, in the new folder ``target``; returns (row, line)."""
+    return _export(spark, tables_dir, L.json_line(), "logs_jsonl", offset, count, target)
 
 
 def log_publish(spark, tables_dir):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import functions as F
 
 from weave.operators import messages as M
@@ -11,6 +9,7 @@ from weave.operators import wide as W
 from weave.session import run_dir
 from weave.sources.files import write_parquet
 from weave.sources.tables import read_table
+from weave.sources.versions import last_version, write_version
 
 
 def _current(spark, tables_dir):
@@ -83,16 +82,23 @@ def wide_fragment_merge(spark, tables_dir):
     return W.merge_stored_fragments(_current(spark, tables_dir), "mgs")
 
 
-def wide_apply_changes(spark, tables_dir, since: int | None = None):
-    """Merge row changes into the cells; the last applied seq is recorded beside the new version."""
+def wide_apply_changes(spark, tables_dir, since: int | None = None, target: str | None = None):
+    """Merge row changes after event ``since`` into the cells, as a new version of the table in ``target``.
+
+    Where ``target`` has a version already, newer events than it holds are merged into that version."""
+    target = target or run_dir(spark, "wide_changes")
+    current, done = last_version(spark, target)
+    if current is None:
+        done = since
     changes = read_table(spark, tables_dir, "row_changes")
-    families = read_table(spark, tables_dir, "column_families")
-    merged = W.apply_changes(_current(spark, tables_dir), changes, families, since)
-    out, target = _write_version(spark, merged, "wide_changes")
-    applied = changes if since is None else changes.filter(F.col("seq") > since)
-    last = applied.agg(F.max("seq").alias("last_seq")).withColumn("since", F.lit(since).cast("bigint"))
-    last.write.mode("overwrite").json(f"{target}_progress")
-    return out
+    if done is not None:
+        changes = changes.filter(F.col("seq") > done)
+    last = changes.agg(F.max("seq")).first()[0]
+    if last is None and current is not None:
+        return current
+    cells = _current(spark, tables_dir) if current is None else current
+    merged = W.apply_changes(cells, changes, read_table(spark, tables_dir, "column_families"))
+    return write_version(merged, target, last or done or 0)
 
 
 def wide_create(spark, tables_dir, tbl: str = "people"):

@@ -20,19 +20,19 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.json(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", line_sep: str = "\n") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", line_sep: str = "\n") -> None:
     """Write JSON lines; null fields are left out of each object."""
     df.write.mode(mode).option("lineSep", line_sep).json(path)
 
 
-def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> None:
-    """Write Parquet, replacing the target. ``files`` coalesces only when a file count is required."""
+def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+    """Write Parquet; an existing target is an error unless ``mode`` says otherwise. ``files`` coalesces only when a file count is required."""
     if files is not None:
         df = df.coalesce(files)
     df.write.mode(mode).parquet(path)
 
 
-def write_lines(df: DataFrame, column: str, path: str, line_sep: str = "\r\n", mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, column: str, path: str, line_sep: str = "\r\n", mode: str = "errorifexists") -> None:
     """Write one text line per row from ``column``, ending each with ``line_sep``.
 
     Row order is kept within and across part files when ``df`` is range-partitioned and sorted.

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weave.operators.changes import CHANGE_COLUMNS, sync_documents
+from weave.operators.changes import CHANGE_COLUMNS, delivered_values, event_fields, merge_fields, person_records
 from weave.operators.wide import declared
-from weave.schemas import ROW_CHANGE
+from weave.schemas import PERSON_FIELDS, ROW_CHANGE
 from weave.sources.topics import open_stream
 from weave.streaming.runner import read_sink, start, stream_session
 
@@ -22,25 +22,27 @@ def run_change_sync(
     trigger: str | None = None,
     state_partitions: int | None = None,
 ):
-    """Append one person document per event with a delivered non-null cell to ``out/documents``.
+    """Append the person fields of every event with a delivered non-null cell to ``out/events``.
 
-    The subscription keeps its position in ``out/subscriptions/<name>``. Redelivered events are
-    dropped by (seq, pos) in the stream's state; every micro-batch's documents go to their own
-    folder, rewritten on replay, so a restart adds no document twice. Write errors fail the batch.
+    The subscription keeps its position in ``out/subscriptions/<name>``. Every micro-batch has a folder of
+    its own, rewritten on replay. ``read_documents`` merges what several micro-batches hold of one event,
+    whether it was split or redelivered, so the stream needs no state. Write errors fail the batch.
     """
     session = stream_session(spark, state_partitions)
-    changes = open_stream(session, source, ROW_CHANGE).dropDuplicates(["seq", "pos"])
+    changes = open_stream(session, source, ROW_CHANGE)
     families = families.cache()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sync_documents(batch, families).write.mode("overwrite").parquet(f"{out}/documents/batch_id={batch_id}")
+        events = event_fields(delivered_values(batch, families))
+        events.write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
 
     return start(changes, write, f"{out}/subscriptions/{subscription}", trigger, name=None)
 
 
 def read_documents(spark: SparkSession, out: str) -> DataFrame:
-    schema = "seq long, rowId string, name string, age int, email string, payload string"
-    return read_sink(spark, f"{out}/documents", schema).drop("batch_id")
+    """One person document per event received so far."""
+    fields = ", ".join(f"{f} struct<pos: int, value: string>" for f in PERSON_FIELDS)
+    return person_records(merge_fields(read_sink(spark, f"{out}/events", f"seq long, rowkey string, {fields}")))
 
 
 def run_subscription(
@@ -58,11 +60,12 @@ def run_subscription(
     restart resumes after the last delivered micro-batch."""
     session = stream_session(spark, state_partitions)
     replicated = declared(families, replicated_only=True).cache()
-    changes = open_stream(session, source, ROW_CHANGE).filter(F.col("seq") > since).dropDuplicates(["seq", "pos"])
+    changes = open_stream(session, source, ROW_CHANGE).filter(F.col("seq") > since)
+    # Only cells that are delivered take up state.
+    changes = changes.join(replicated, ["tbl", "family"], "left_semi").dropDuplicates(["seq", "pos"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cells = batch.join(replicated, ["tbl", "family"], "left_semi").select(*CHANGE_COLUMNS)
-        cells.write.mode("overwrite").parquet(f"{out}/cells/batch_id={batch_id}")
+        batch.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{out}/cells/batch_id={batch_id}")
 
     return start(changes, write, f"{out}/subscriptions/{subscription}", trigger)
 

@@ -55,11 +55,18 @@ def word_snapshot(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFr
     return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
 
 
+def _count_words(frames):
+    """Occurrences per word and window in each Arrow batch, so a frequent word is shuffled as counts."""
+    for frame in frames:
+        if len(frame):
+            yield frame.groupby(["word", "window_s"], as_index=False).size()
+
+
 def _update_word(key, frames, state):
     total = state.get[0] if state.exists else 0
     per_window = None
     for frame in frames:
-        c = frame["window_s"].value_counts()
+        c = frame.groupby("window_s")["size"].sum()
         per_window = c if per_window is None else per_window.add(c, fill_value=0)
     if per_window is None:
         yield pd.DataFrame({"window_s": [], "word": [], "count": []})
@@ -73,13 +80,14 @@ def _update_word(key, frames, state):
 def word_updates(lines: DataFrame) -> DataFrame:
     """batch_start, word, count: the running total of each word at the end of every window it occurs in.
 
-    Each word's rows of a micro-batch are counted per window as they stream through its Arrow batches,
-    so a frequent word never needs its rows in memory at once."""
+    Words are counted per window before the shuffle and the counts added up as they stream through
+    Arrow batches, so a frequent word costs one row per window and batch."""
     ship_package(lines.sparkSession)
     windows = stream_tokens(lines).select(
         "word", (F.floor(F.unix_seconds("arrived") / WINDOW_SECONDS) * WINDOW_SECONDS).alias("window_s")
     )
-    out = windows.groupBy("word").applyInPandasWithState(
+    counts = windows.mapInPandas(_count_words, "word string, window_s long, size long")
+    out = counts.groupBy("word").applyInPandasWithState(
         _update_word, "window_s long, word string, count long", "total long", "append", GroupStateTimeout.NoTimeout
     )
     return out.select(F.timestamp_seconds("window_s").alias("batch_start"), "word", "count")
@@ -95,4 +103,6 @@ def run_word_updates(spark: SparkSession, source: str | DataFrame, out: str, tri
 
 
 def read_updates(spark: SparkSession, out: str) -> DataFrame:
-    return read_sink(spark, f"{out}/updates", "batch_start timestamp, word string, count long").drop("batch_id")
+    """One row per window and word. Where several micro-batches read lines of one window, the last total stands."""
+    updates = read_sink(spark, f"{out}/updates", "batch_start timestamp, word string, count long")
+    return updates.groupBy("batch_start", "word").agg(F.max("count").alias("count"))
