@@ -3,8 +3,6 @@ repeating input."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tests.test_streaming import record, stage
 from weave.schemas import ROW_CHANGE, WORD_LINE
 from weave.streaming import changes as SC
