@@ -37,6 +37,12 @@ def test_batch_jobs_run_without_python(spark, job):
     assert not re.search(PYTHON_NODES, plan_text(job(spark, tables_dir("sf0.01"))))
 
 
+@pytest.mark.parametrize(("job", "parse"), [(PM.decode_fragments, "parseJson"), (PL.log_tsv_load, "split("), (PW.rows_to_cells, "parseJson")])
+def test_stored_input_is_not_parsed_again(spark, job, parse):
+    plan = job(spark, tables_dir("sf0.01"))._jdf.queryExecution().toString()
+    assert parse not in plan and "parquet" in plan
+
+
 def test_reassembly_parses_json_once_and_shuffles_twice(spark):
     plan = plan_text(PM.complete_messages(spark, tables_dir("sf0.01")))
     assert plan.count("parseJson") == 1

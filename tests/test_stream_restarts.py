@@ -5,6 +5,7 @@ import datetime as dt
 
 from tests.test_streaming import record, stage
 from weave.schemas import ROW_CHANGE, WORD_LINE
+from weave.sources.topics import read_file_stream
 from weave.streaming import changes as SC
 from weave.streaming import concat as SB
 from weave.streaming import words as SW
@@ -64,18 +65,20 @@ def test_event_split_over_micro_batches_gives_one_document(spark, scratch):
     cells = [(1, "people", "r1", i, "info", q, v, T0) for i, (q, v) in enumerate([("name", "Al"), ("age", "7"), ("name", "Ann")])]
     _changes(spark, scratch, 0, cells[:1])
     _changes(spark, scratch, 1, cells[1:])
-    SC.run_change_sync(spark, f"{scratch}/source/*/*.parquet", families, f"{scratch}/out").awaitTermination()
+    split = read_file_stream(spark, f"{scratch}/source/*/*.parquet", ROW_CHANGE, files_per_batch=1)
+    SC.run_change_sync(spark, split, families, f"{scratch}/out").awaitTermination()
     assert [tuple(r) for r in SC.read_documents(spark, f"{scratch}/out").collect()] == [(1, "r1", "Ann", 7, None, None)]
 
 
 def test_window_split_over_micro_batches_gives_one_row(spark, scratch):
     _lines(spark, f"{scratch}/words", 0, [(1, T0, "x y")])
     _lines(spark, f"{scratch}/words", 1, [(2, T0 + dt.timedelta(seconds=5), "x x")])
-    SW.run_word_updates(spark, f"{scratch}/words/source/*/*.parquet", f"{scratch}/words/out").awaitTermination()
+    split = read_file_stream(spark, f"{scratch}/words/source/*/*.parquet", WORD_LINE, files_per_batch=1)
+    SW.run_word_updates(spark, split, f"{scratch}/words/out").awaitTermination()
     got = sorted((r.word, r["count"]) for r in SW.read_updates(spark, f"{scratch}/words/out").collect())
     assert got == [("x", 3), ("y", 1)]
 
     late, again = record("k", "a", 0, 3, 0, 1), record("k", "b", 1, 3, 0, 2)
     stage(spark, scratch, [[again, record("k", "c", 2, 3, 0, 3)], [late, again]])
-    SB.run_batch_concat(spark, f"{scratch}/source/*/*.parquet", f"{scratch}/out").awaitTermination()
+    SB.run_batch_concat(spark, read_file_stream(spark, f"{scratch}/source/*/*.parquet", files_per_batch=1), f"{scratch}/out").awaitTermination()
     assert [(r.key, r.value, r.fragments) for r in SB.read_concat(spark, f"{scratch}/out").collect()] == [("k", "abc", 3)]

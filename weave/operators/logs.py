@@ -12,6 +12,7 @@ from weave.functions.ranking import with_row_number
 from weave.functions.times import format_datetime, leading_date, parse_date, parse_datetime
 from weave.schemas import LOG, LOG_COLUMNS
 from weave.session import ship_package
+from weave.sources.files import store_by
 
 # ---------------------------------------------------------------- loading
 
@@ -31,13 +32,18 @@ def parse_tsv_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.withColumn("fields", fields).withColumn("id", parsed_id).withColumn("reason", reason)
 
 
-def load_tsv_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_tsv_logs(lines: DataFrame, store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``(logs, rejects)`` from log lines (line_id, file, line).
 
     ``logs`` has line_id plus the declared log schema; fields two to six are kept exactly as
     written and fields after the sixth are ignored. ``rejects`` has line_id, file, line, reason.
+    With ``store``, a new folder, the lines are parsed once for both: they are written there, rejects in
+    one subfolder for each reason, and read back.
     """
     parsed = parse_tsv_lines(lines)
+    if store:
+        rejected = F.col("reason").isNotNull()
+        parsed = store_by(parsed.withColumn("line", F.when(rejected, F.col("line"))), "reason", store)
     logs = parsed.filter(F.col("reason").isNull()).select(
         "line_id",
         F.col("id").cast(LOG["id"].dataType),
@@ -286,11 +292,12 @@ def level_num(counts: DataFrame, cnt: str = "cnt") -> DataFrame:
 
 
 def explore(logs: DataFrame, action: Callable[[object], None] = log_row) -> DataFrame:
-    """Interactive exploration steps over a log table; returns each step's row count.
+    """Interactive exploration steps over a log table, which is cached meanwhile; returns each step's row count.
 
     Steps: schema, preview, projection, renamed projection, SQL filter, chained filter, level
     counts, descending sort, per-row ``ip:url`` printing on the workers, and the self-join.
     """
+    logs = logs.cache()
     logs.printSchema()
     logs.show(20, truncate=True)
     deliver_rows(format_rows(logs, "%s:%s", ["ip", "url"]), action)
@@ -309,4 +316,7 @@ def explore(logs: DataFrame, action: Callable[[object], None] = log_row) -> Data
     for name, df in steps.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("step"), "rows")
         out = part if out is None else out.unionByName(part)
-    return out
+    # One row per step.
+    counts = logs.sparkSession.createDataFrame(out.collect(), out.schema)
+    logs.unpersist()
+    return counts

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weave.functions.fragments import classify_records
 from weave.functions.ranking import with_row_number
+from weave.sources.files import store_by
 
 RECORD_ID = ["topic", "partition", "offset"]
 # "Earliest wins" among fragments for the same position.
@@ -26,16 +27,20 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def decode_fragments(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def decode_fragments(records: DataFrame, dedupe: bool = True, store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split topic records into ``(fragments, rejects)``.
 
     ``fragments``: key, value, sort, len, partition, offset, arrived for every valid record.
     ``rejects``: partition, offset, value (raw text) and reason for every other record.
-    Both come from one parse of the JSON text.
+    With ``store``, a new folder, the records are parsed once for both: they are written there, rejects in
+    one subfolder for each reason, and read back. Without it, each result parses the JSON text when it is used.
     """
     if dedupe:
         records = distinct_records(records)
     classified = classify_records(records)
+    if store:
+        rejected = F.col("reason").isNotNull()
+        classified = store_by(classified.withColumn("raw", F.when(rejected, F.col("raw"))), "reason", store)
     fragments = classified.filter(F.col("reason").isNull()).select(
         F.col("f_key").alias("key"),
         F.col("f_value").alias("value"),

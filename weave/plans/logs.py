@@ -127,6 +127,7 @@ def log_parquet_json_roundtrip(spark, tables_dir):
     base = run_dir(spark, "logs_roundtrip")
     write_parquet(first.orderBy("id").limit(10), f"{base}/parquet", files=1)
     write_json(first, f"{base}/json")
+    first.unpersist()
     back = read_json(spark, f"{base}/json")
     cols = ["id", "ip", "level", "times", "type", "url"]
     return back.select(
@@ -135,9 +136,8 @@ def log_parquet_json_roundtrip(spark, tables_dir):
 
 
 def log_tsv_load(spark, tables_dir):
-    """Typed rows from tab-separated lines; rejects go to a quarantine folder; rows become view ``logs_tsv``."""
-    logs, rejects = L.load_tsv_logs(read_table(spark, tables_dir, "log_lines"))
-    write_parquet(rejects, run_dir(spark, "logs_tsv_quarantine"))
+    """Typed rows from tab-separated lines, as view ``logs_tsv``; rejects stay in the same folder, by reason."""
+    logs, _ = L.load_tsv_logs(read_table(spark, tables_dir, "log_lines"), store=run_dir(spark, "logs_tsv"))
     logs.createOrReplaceTempView("logs_tsv")
     return logs
 
@@ -158,16 +158,18 @@ def fragment_db_load(spark, tables_dir, url: str | None = None, table: str = "fr
 
 
 def level_report(spark: SparkSession, url: str, table: str, parquet_target: str, result_table: str,
-                 properties: dict | None = None) -> DataFrame:
-    """Read the log table over JDBC, copy it to Parquet, append (level, num) counts to a result table.
+                 properties: dict | None = None, ranges: dict | None = None) -> DataFrame:
+    """Copy the log table from a database to Parquet, append (level, num) counts to a result table.
 
-    Also shows up to 7 ``system`` ``error`` rows, lowest ids first. Returns the appended rows.
+    The database is read once, over parallel connections when ``ranges`` gives the ``partition_column``, ``lower``,
+    ``upper`` and ``partitions`` of ``read_jdbc``; all else comes from the copy. Also shows up to 7 ``system``
+    ``error`` rows, lowest ids first. Returns the appended rows.
     """
-    props = {**(properties or DERBY), "pushDownPredicate": "false"}
-    logs = read_jdbc(spark, url, table, props)
-    write_parquet(logs, parquet_target)
+    props = properties or DERBY
+    write_parquet(read_jdbc(spark, url, table, props, **(ranges or {})), parquet_target)
+    logs = spark.read.parquet(parquet_target)
     logs.filter("type = 'system' and level = 'error'").orderBy("id").limit(7).show(truncate=False)
-    counts = L.level_num(logs.groupBy("level").agg(F.count("level").alias("cnt"))).cache()
+    counts = L.level_num(logs.groupBy("level").agg(F.count("level").alias("cnt")))
     write_jdbc(counts, url, result_table, props)
     return counts
 

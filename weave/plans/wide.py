@@ -73,7 +73,9 @@ def rows_to_cells(spark, tables_dir):
     """Valid fragments as cells of table mgs, upserted into the wide tables; returns the cells."""
     fragments, _ = M.decode_fragments(read_table(spark, tables_dir, "fragment_records"))
     rowkey = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    cells = W.rows_to_cells(fragments, "mgs", "info", rowkey, ["key", "value", "sort", "len"])
+    target = run_dir(spark, "fragment_cells")
+    W.rows_to_cells(fragments, "mgs", "info", rowkey, ["key", "value", "sort", "len"]).write.parquet(target)
+    cells = spark.read.parquet(target)
     _write_version(spark, W.upsert_cells(_current(spark, tables_dir), cells), "wide_mgs_put")
     return cells
 

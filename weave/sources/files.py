@@ -32,6 +32,15 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str
     df.write.mode(mode).parquet(path)
 
 
+def store_by(df: DataFrame, column: str, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path``, with a subfolder for each value of ``column``, and read it back.
+
+    A filter on ``column`` then reads only the subfolders it needs, so several results cost one pass over ``df``.
+    """
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_lines(df: DataFrame, column: str, path: str, line_sep: str = "\r\n", mode: str = "errorifexists") -> None:
     """Write one text line per row from ``column``, ending each with ``line_sep``.
 
