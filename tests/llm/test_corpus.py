@@ -269,6 +269,23 @@ def test_url_rules_and_templates(spark):
     assert {r.template for r in judged.collect()} == {"/item/*"} and judged.filter("verdict = 'block'").count() == 100
 
 
+def test_url_templates_keep_frequent_sections_apart(spark):
+    # Made-up sites: one with many rare sections beside two frequent ones, one of single pages, one with mixed labels.
+    letters = [a + b for a in "abcdefghijklmnop" for b in "qrstuvwxyz"]
+    urls = [f"http://wide.io/{s}/{i}" for s, n in [("de", 40), ("en", 40), *[(x, 1) for x in letters]] for i in range(n)]
+    urls += [f"http://flat.io/{x}" for x in letters[:50]]
+    urls += [f"http://mix.io/a/b/{s}/{i}" for s in ("hot", "cold") for i in range(10, 41)]
+    rules = {"wide.io/de/": "block", **{f"flat.io/{x}": "block" for x in letters[:45]}}
+    rules |= {f"mix.io/a/b/{s}/{i}": v for s, v in [("hot", "block"), ("cold", "allow")] for i in (1, 2)}
+    rules |= {"mix.io/a/b/hot/30": "allow", "mix.io/a/b/cold/30": "block"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    free = judge_urls(pages, rules).filter("rule is null").collect()
+    assert {r.template for r in free if r.host == "wide.io"} == {"/en/*", "/*/*"}
+    assert {r.verdict for r in free if r.host == "wide.io"} == {"allow"}
+    assert [r.verdict for r in free if r.host == "flat.io"] == ["block"] * 5
+    assert {(r.path.split("/")[3], r.verdict) for r in free if r.host == "mix.io"} == {("hot", "block"), ("cold", "allow")}
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -1,11 +1,12 @@
 """URL filtering by host rules and, where no rule fits, by a tree of path templates.
 
-Per host, path segments that vary (those with digits, and those at a place where a host shows very many
-different values) become ``*``. What is left is a small tree of templates. URLs that a rule decides serve
-as labels: each template counts how many of its URLs are labelled and how many of these are blocked.
-Sibling templates whose labels agree (all blocked, all allowed, or mixed) are merged and share their
-counts. A template is rejected when the smoothed share of blocked labels reaches ``purity``. Smoothing
-adds one label at the host's own rate and one neutral label, so a template without labels is allowed.
+Per host, path segments that vary become ``*``: those with digits, and those that are rare at their place.
+Frequent segments stay branches of their own, however many rare ones stand beside them. URLs that a rule
+decides serve as labels. Sibling templates whose smoothed shares of blocked labels are close are merged.
+
+A path's own labels decide first. Beside them stands one label at the rate of the other paths of its merged
+template, where each labelled path has one vote, next to two neutral votes. So one large blocked section says
+little about its neighbours, but several blocked ones do. A path is rejected when its rate reaches ``purity``.
 
 A null URL, or one without ``://``, has an empty host and path, fits no rule and is allowed.
 """
@@ -44,43 +45,47 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def path_templates(urls: DataFrame, max_branches: int) -> DataFrame:
-    """Per (host, shape): label counts and ``node``, the shape with places of many values generalised."""
+    """Per (host, shape): label counts and ``node``, the shape with rare segments generalised.
+
+    A segment is rare when one URL alone has it, or less than one in ``max_branches`` of the URLs at its place.
+    """
     shapes = urls.groupBy("host", "shape").agg(
-        F.count("rule").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked")
+        F.count("*").alias("pages"), F.count("rule").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked")
     )
     parts = F.filter(F.split("shape", "/"), lambda s: s != "")
     tree = shapes.withColumn("parts", parts).withColumn("node", F.lit(""))
     for depth in range(1, DEPTH + 1):
-        part = F.get("parts", F.lit(depth - 1))
-        crowded = (
-            tree.groupBy("host", "node").agg(F.approx_count_distinct(part).alias("branches"))
-            .filter(F.col("branches") > max_branches)
+        tree = tree.withColumn("part", F.get("parts", F.lit(depth - 1)))
+        branches = tree.filter("part is not null").groupBy("host", "node", "part").agg(F.sum("pages").alias("n"))
+        places = branches.groupBy("host", "node").agg(F.sum("n").alias("total"))
+        frequent = (
+            branches.join(places, ["host", "node"])
+            .filter((F.col("n") > 1) & (F.col("n") * max_branches >= F.col("total")))
+            .select("host", "node", "part", F.lit(True).alias("frequent"))
         )
-        step = F.when(part.isNull(), "").when(F.col("branches").isNotNull(), "/*").otherwise(F.concat(F.lit("/"), part))
-        tree = tree.join(crowded, ["host", "node"], "left").withColumn("node", F.concat("node", step)).drop("branches")
-    # Three later steps read this small table; without the checkpoint each would count the URLs again.
-    work_dir(urls.sparkSession)
-    return tree.drop("parts").checkpoint()
+        step = F.when(F.col("part").isNull(), "").when(F.col("frequent"), F.concat(F.lit("/"), "part")).otherwise("/*")
+        tree = tree.join(frequent, ["host", "node", "part"], "left").withColumn("node", F.concat("node", step)).drop("part", "frequent")
+        # Later steps read this small table several times; without the checkpoint each would count the URLs again.
+        work_dir(urls.sparkSession)
+        tree = tree.checkpoint()
+    return tree.drop("parts", "pages")
 
 
 def template_verdicts(templates: DataFrame, purity: float) -> DataFrame:
-    """Per (host, shape): ``rejected``, from the pooled labels of the merged sibling templates."""
-    nodes = templates.groupBy("host", "node").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    alike = (
-        F.when(F.col("labelled") == 0, "none").when(F.col("blocked") == F.col("labelled"), "blocked")
-        .when(F.col("blocked") == 0, "allowed").otherwise("mixed")
+    """Per (host, shape): ``rejected``, from its own labels and the votes of its merged sibling templates."""
+    voted = (F.col("labelled") > 0).cast("int")
+    share = F.when(F.col("labelled") > 0, F.col("blocked") / F.col("labelled")).otherwise(0.0)
+    nodes = templates.groupBy("host", "node").agg(
+        F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"), F.sum(voted).alias("voters"), F.sum(share).alias("votes")
     )
+    # Merged siblings differ by less than a tenth.
+    alike = F.floor((F.col("bad") + 1) / (F.col("n") + 2) * 10)
     nodes = nodes.withColumn("parent", F.regexp_extract("node", r"^(.*)/", 1)).withColumn("alike", alike)
-    merged = nodes.groupBy("host", "parent", "alike").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
-    hosts = merged.groupBy("host").agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("host_rate"))
-    rate = (F.col("bad") + F.col("host_rate") + 0.5) / (F.col("n") + 2)
-    judged = merged.join(hosts, "host").select("host", "parent", "alike", (rate >= purity).alias("rejected"))
-    return (
-        templates.select("host", "shape", "node")
-        .join(nodes.select("host", "node", "parent", "alike"), ["host", "node"])
-        .join(judged, ["host", "parent", "alike"])
-        .select("host", "shape", "node", "rejected")
-    )
+    merged = nodes.groupBy("host", "parent", "alike").agg(F.sum("voters").alias("voters"), F.sum("votes").alias("votes"))
+    votes = nodes.select("host", "node", "parent", "alike").join(merged, ["host", "parent", "alike"])
+    others = (F.col("votes") - share + 1) / (F.col("voters") - voted + 2)
+    rate = (F.col("blocked") + others) / (F.col("labelled") + 1)
+    return templates.join(votes, ["host", "node"]).select("host", "shape", "node", (rate >= purity).alias("rejected"))
 
 
 def judge_urls(
