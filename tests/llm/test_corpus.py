@@ -295,6 +295,11 @@ def test_url_templates_keep_frequent_sections_apart(spark):
         ("<script>var a='<p>'</script>x<style>y</style><div hidden>n<div>n</div></div><i style='display: none'>n</i>", "x"),
         ("<title>t</title><b>un<i>closed", "unclosed"), ("a <!-- b --> c <", "a c <"), ("<pre>a  b\n  c</pre>", "a  b\n  c"),
         ("</p></div></table>x" + "<div>" * 3000 + "deep", "x\ndeep"),
+        ("<p class='nav hidden md:flex' title=\"A hidden gem\" data-x='display:none'>a<i data-hidden>b</i>", "ab"),
+        ("<i HIDDEN=''>n</i><i title='x' style=\"color:red; Display : none\">n</i><i style=visibility:hidden>n</i>x", "x"),
+        ("<head><title>t</title><p>text", "text"), ("<html><head><meta charset=x>\n<title>t</title>\ntext", "text"),
+        ("<head><noscript><p>n</p></noscript><style>s</style></head><body>x", "x"),
+        ("<p>a<svg width='1'/>b<svg><title/><path d='M0'/></svg>c<svg>n</svg>d", "abcd"),
     ],
 )
 def test_visible_text(page, text):

@@ -24,11 +24,18 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*+)>""",
     re.S | re.X,
 )
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+MAY_HIDE = re.compile("hidden|style", re.I)
+STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
+# A slash at the end closes the element, unless it belongs to a value without quotes.
+IN_VALUE = re.compile(r"""=\s*[^\s"']*/$""")
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
 UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "object", "svg", "datalist"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
+# All other start tags, and text, end an open head.
+IN_HEAD = {"head", "base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+FOREIGN = {"svg", "math"}
 BLOCKS = SPACED | {
     "address", "article", "aside", "body", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer", "form", "header",
     "hr", "html", "legend", "li", "main", "nav", "option", "section", "summary", "tr",
@@ -43,6 +50,17 @@ ENDS = {
 COLUMN = 40
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether the attribute ``hidden`` or the inline style hides the element."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    style = {name.lower(): value.lower() for name, value in STYLE.findall(html.unescape(values.get("style", "")))}
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 class Flow:
     """Lines of text: white space collapses, and at most one empty line separates blocks."""
 
@@ -100,14 +118,23 @@ class Page:
         self.tables: list[list[list[list[str]]]] = []
         self.unseen_from: int | None = None
 
+    def closes_itself(self, name: str, rest: str) -> bool:
+        """Only SVG and MathML elements can; in HTML the slash means nothing."""
+        if not rest.endswith("/") or name in VOID or IN_VALUE.search(rest):
+            return False
+        inner = next((x for x in reversed(self.open) if x in FOREIGN or x == "foreignobject"), None)
+        return name in FOREIGN or inner in FOREIGN
+
     def start(self, name: str, rest: str) -> None:
+        if self.open and self.open[-1] == "head" and name not in IN_HEAD:
+            self.close(len(self.open) - 1)
         ended, barriers = ENDS.get(name, (set(), set()))
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at] in ended:
                 self.close(at)
             elif self.open[at] in barriers:
                 break
-        unseen = name in UNSEEN or (rest and HIDDEN.search(rest) is not None)
+        unseen = name in UNSEEN or is_hidden(rest)
         if self.unseen_from is None and not unseen:
             self.show(name)
         if name not in VOID:
@@ -169,6 +196,8 @@ class Page:
                 flow.depth = max(0, flow.depth - 1)
 
     def text(self, text: str) -> None:
+        if self.open and self.open[-1] == "head" and text.strip(" \t\n\f\r"):
+            self.close(len(self.open) - 1)
         if self.unseen_from is None and text:
             self.flows[-1].text(html.unescape(text), exact="pre" in self.open)
 
@@ -185,6 +214,8 @@ def visible_text(source: str | None) -> str:
         if tag["end"]:
             page.end(name)
             continue
+        if page.closes_itself(name, tag["rest"]):
+            continue
         page.start(name, tag["rest"])
         if name in RAW:
             stop = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(source, at)
