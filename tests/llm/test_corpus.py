@@ -147,13 +147,12 @@ def test_encode_documents(spark, odd):
 
 
 @pytest.mark.parametrize("pool", [8192, 16])
-def test_packing_covers_every_id_once(spark, odd, documents, pool, monkeypatch):
-    monkeypatch.setattr(packing, "POOL", pool)
+def test_packing_covers_every_id_once(spark, odd, documents, pool):
     library = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
     docs = documents.select("doc_id", "text").filter("doc_id >= 10").unionByName(odd.select("doc_id", "text").filter("doc_id != 3"))
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     pieces, sequences = {}, {}
-    for r in pack_documents(docs, RANKS).collect():
+    for r in pack_documents(docs, RANKS, most_waiting=pool).collect():
         pieces.setdefault(r.doc_id, []).append(r)
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert pieces.keys() == texts.keys()
@@ -171,6 +170,22 @@ def test_packing_covers_every_id_once(spark, odd, documents, pool, monkeypatch):
         assert end <= 2048 and end.bit_count() == 1  # full, or a power of two: no padding
 
 
+@pytest.mark.parametrize("length", [1025, 1500, 2047])
+def test_packing_many_copies_leaves_no_padding(length):
+    packer = packing.Packer(2048, 0)
+    for doc in range(9000):
+        packer.add(doc, np.full(length, doc, dtype="<u4"))
+    packer.finish()
+    sizes, covered = {}, {}
+    for doc, start, n, _, _, sequence, _ in packer.rows:
+        sizes[sequence] = sizes.get(sequence, 0) + n
+        covered.setdefault(doc, []).append((start, n))
+    assert sum(size != 2048 for size in sizes.values()) <= 11 and all(size.bit_count() == 1 for size in sizes.values())
+    for pieces in covered.values():
+        ends = [start + n for start, n in sorted(pieces)]
+        assert [start for start, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] == length
+
+
 def test_closest_fill_is_the_best_sum():
     rng = random.Random(1)
     for _ in range(200):

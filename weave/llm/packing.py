@@ -4,8 +4,8 @@ Whole windows are cut from long documents as they come. The rest of each documen
 Windows are filled from the pool by minimum bin slack: the longest rest is placed first, then a subset-sum
 search over the waiting lengths, held as a bit set, finds the sum closest to the remaining capacity.
 Backtracking gives how often each length is used, and the same choice fills as many windows as the pool
-allows. What is left at the end of a partition is joined and cut into whole windows and powers of two,
-which need no padding.
+allows. Where no sum fills a window, another waiting piece is cut to the room left and its rest waits on.
+What is left at the end of a partition, less than a window, is cut into powers of two, which need no padding.
 
 Every partition packs its own documents, so there is no shuffle and a lost task is simply run again. The
 result is the same when the input is read in the same partitions.
@@ -83,8 +83,8 @@ def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
 class Packer:
     """Packs pieces ``(doc, start, ids, doc_tokens)`` into numbered sequences of ``window`` ids."""
 
-    def __init__(self, window: int, first_sequence: int):
-        self.window, self.sequence = window, first_sequence
+    def __init__(self, window: int, first_sequence: int, most_waiting: int = POOL):
+        self.window, self.sequence, self.most_waiting = window, first_sequence, most_waiting
         self.pool: dict[int, list[tuple]] = {}
         self.waiting = 0
         self.rows: list[tuple] = []
@@ -104,32 +104,45 @@ class Packer:
         if whole < len(ids):
             self.pool.setdefault(len(ids) - whole, []).append((doc, whole, ids[whole:].copy(), len(ids)))
             self.waiting += 1
-        if self.waiting >= POOL:
-            self.fill(POOL // 2)
+        if self.waiting >= self.most_waiting:
+            self.fill(self.most_waiting // 2)
 
     def fill(self, keep: int) -> None:
-        """Fill windows from the pool until at most ``keep`` pieces wait; a window with slack stays there."""
+        """Fill whole windows until at most ``keep`` pieces wait, or until all that wait don't fill one."""
         while self.waiting > keep:
             counts = {n: len(pieces) for n, pieces in self.pool.items()}
             longest = max(counts)
             counts[longest] -= 1
             used = closest_fill(counts, self.window - longest)
             used[longest] = used.get(longest, 0) + 1
-            if sum(n * k for n, k in used.items()) < self.window and not keep:
-                return
-            for _ in range(min(len(self.pool[n]) // k for n, k in used.items())):
-                self.place([self.pool[n].pop() for n, k in used.items() for _ in range(k)])
+            room, needed, cut = self.window - sum(n * k for n, k in used.items()), dict(used), 0
+            if room:
+                # Every piece not used is longer than the room; a shorter one would have been part of the sum.
+                cut = max((n for n, pieces in self.pool.items() if len(pieces) > used.get(n, 0)), default=0)
+                if not cut:
+                    return
+                needed[cut] = needed.get(cut, 0) + 1
+            rests = []
+            for _ in range(min(len(self.pool[n]) // k for n, k in needed.items())):
+                pieces = [self.pool[n].pop() for n, k in used.items() for _ in range(k)]
+                if cut:
+                    doc, start, ids, doc_tokens = self.pool[cut].pop()
+                    pieces.append((doc, start, ids[:room], doc_tokens))
+                    rests.append((doc, start + room, ids[room:], doc_tokens))
+                self.place(pieces)
                 self.waiting -= sum(used.values())
+            if rests:
+                self.pool.setdefault(cut - room, []).extend(rests)
             self.pool = {n: pieces for n, pieces in self.pool.items() if pieces}
 
     def finish(self) -> None:
-        """Place all that waits: fill whole windows as long as that works, then join and cut the rest."""
+        """Place all that waits: fill whole windows, then join the rest and cut it into powers of two."""
         self.fill(0)
         rest = [p for n in sorted(self.pool, reverse=True) for p in self.pool[n]]
         left = sum(len(p[2]) for p in rest)
         self.pool, self.waiting = {}, 0
         while left:
-            room = size = self.window if left >= self.window else 1 << left.bit_length() - 1
+            room = size = 1 << left.bit_length() - 1
             pieces = []
             while room:
                 doc, start, ids, doc_tokens = rest.pop(0)
@@ -141,11 +154,14 @@ class Packer:
             left -= size
 
 
-def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", window: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", window: int = 2048, most_waiting: int = POOL,
+) -> DataFrame:
     """One row per piece of a document: ``id_col``, ``start`` (ids before it in its document), ``length``,
     ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id``, ``offset``.
 
-    ``rank_file`` is read here and sent to the executors; it holds the fixed vocabulary.
+    ``rank_file`` is read here and sent to the executors; it holds the fixed vocabulary. Each task keeps fewer than
+    ``most_waiting`` pieces in its pool.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -156,7 +172,7 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = worker_encoder(vocabulary.value), np.array([END_ID], dtype="<u4")
-        packer = Packer(window, TaskContext.get().partitionId() << 33)
+        packer = Packer(window, TaskContext.get().partitionId() << 33, most_waiting)
         id_type = None
 
         def ready() -> pa.RecordBatch:
