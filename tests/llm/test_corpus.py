@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.conftest import tables_dir
 from weave.llm import neighbours, packing, queries, simhash
 from weave.llm.byte_bpe import PATTERN, BytePairEncoder, encode_documents, read_ranks
-from weave.llm.class_lm import exchange_classes, score_texts, smoothed_triples
+from weave.llm.class_lm import Settings, exchange_classes, score_texts, smoothed_triples
 from weave.llm.exact_dedup import DigestIndex, drop_copies, match_documents
 from weave.llm.html_text import visible_text
 from weave.llm.neighbours import nearest
@@ -215,6 +215,18 @@ def test_single_word_counts_by_hand(spark):
     assert row.base_score == pytest.approx(np.log10([3 / 8, 1 / 8, 2 / 8]).sum())
 
 
+def test_rare_words_take_the_class_of_their_neighbours(spark):
+    # Made-up language: words of a and words of b take turns, and most of them are too rare to be clustered.
+    rng = random.Random(3)
+    texts = [" ".join(f"{'ab'[i % 2]}{min(int(rng.paretovariate(0.5)), 300)}" for i in range(60)) for _ in range(300)]
+    texts += ["a290 b291 a292 b293 a294 b295", "a290 a292 a294 b291 b293 b295"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for head in (20, 1000):
+        got = score_texts(docs, F.col("doc_id") >= 300, settings=Settings(head=head, clustered=12, classes=4)).filter("held_out")
+        turns, mixed = (r.score for r in got.orderBy("doc_id").collect())
+        assert turns > mixed + 2
+
+
 def test_classes_separate_words_that_follow_each_other():
     pairs = np.zeros((6, 6), dtype=np.int64)
     pairs[:3, 3:] = pairs[3:, :3] = 50

@@ -1,13 +1,16 @@
 """Scoring texts with a class-based n-gram language model.
 
-The most frequent words are assigned to classes by exchange clustering: each word moves to the class that
-raises the likelihood of the training text most, until the rounds are over. All other words, known or not,
-form one more class. A word's probability is that of its class after the two classes before it, times that
-of the word within its class. Class sequences are smoothed with shorter ones. Within the class of rare words,
-every count is lowered by a discount, and what this frees is the probability of an unknown word.
+Every word of the training text has a class. The most frequent words get theirs by exchange clustering: each
+word moves to the class that raises the likelihood of the training text most, until the rounds are over. Each
+rarer word then joins the class that suits its neighbours best by the same measure. The first placing knows the
+classes of the most frequent words only, the next one those of all ``head`` words. Unseen words form one more
+class, whose probability comes from the number of words seen once.
+
+A word's probability is that of its class after the two classes before it, times that of the word within its
+class. Class sequences are smoothed with shorter ones.
 
 Counts cover every training text. Only tables of fixed size leave the executors: the ``head`` most frequent
-words, and counts of word pairs and class triples. Rarer words find their counts by a join.
+words, and counts of word pairs and class triples. Rarer words find their counts and classes by a join.
 
 Words are separated by ASCII white space, with A-Z lower-cased, and every text ends with one end token. A
 null text counts as empty: it has the end token alone. With no training text at all, every word is unknown.
@@ -39,6 +42,7 @@ class Settings:
     clustered: int = 2048
     classes: int = 32
     rounds: int = 8
+    placings: int = 2
     discount: float = 0.7
     prior: float = 20.0
 
@@ -70,8 +74,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def summed(texts: DataFrame, numbers: Callable[[list[bytes]], np.ndarray], rows: int, width: int) -> np.ndarray:
-    """How often each number below ``rows`` * ``width`` occurs in ``numbers(tokens)`` over all texts.
+def summed(values: DataFrame, numbers: Callable[[str | bytes | None], np.ndarray], rows: int, width: int) -> np.ndarray:
+    """How often each number below ``rows`` * ``width`` occurs in ``numbers(value)`` over the only column.
 
     Each task sends one packed row of counts per ``row``; rows are added up on the executors as they arrive.
     """
@@ -83,8 +87,8 @@ def summed(texts: DataFrame, numbers: Callable[[list[bytes]], np.ndarray], rows:
         table = np.zeros(rows * width, dtype=np.int64)
         for batch in batches:
             found, size = [], 0
-            for text in batch["text"]:
-                found.append(numbers(tokens(text.as_py())))
+            for value in batch.column(0):
+                found.append(numbers(value.as_py()))
                 size += len(found[-1])
                 if size > 1_000_000:
                     table += np.bincount(np.concatenate(found), minlength=len(table))
@@ -106,7 +110,7 @@ def summed(texts: DataFrame, numbers: Callable[[list[bytes]], np.ndarray], rows:
 
     kind = "row int, counts binary"
     total = np.zeros((rows, width), dtype=np.int64)
-    for row, counts in texts.mapInArrow(count, kind).repartition("row").mapInArrow(add, kind).toLocalIterator():
+    for row, counts in values.mapInArrow(count, kind).repartition("row").mapInArrow(add, kind).toLocalIterator():
         total[row] = np.frombuffer(counts, dtype=np.int64)
     return total
 
@@ -160,6 +164,59 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int) -> np.ndarray
     return of
 
 
+def best_classes(into: np.ndarray, out: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class that each new word should join, from how often each class stands before and after the word."""
+
+    def f(x: np.ndarray) -> np.ndarray:
+        return x * np.log(np.maximum(x, 1))
+
+    def gain(table: np.ndarray, more: np.ndarray) -> np.ndarray:
+        """By class, from table[class, neighbour]."""
+        total = table.sum(axis=1)
+        return (f(table + more[:, None, :]) - f(table)).sum(axis=2) - f(total + more.sum(axis=1)[:, None]) + f(total)
+
+    return np.argmax(gain(between.T, into) + gain(between, out), axis=1)
+
+
+def placed_words(train: DataFrame, known: dict[bytes, int], fixed: dict[bytes, int], between: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and ``class`` of every word outside ``fixed``, placed by its neighbours' classes in ``known``."""
+    classes = len(between)
+    size = classes + 1
+    shared = train.sparkSession.sparkContext.broadcast((known, fixed, between.astype(float)))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, fixed, _ = shared.value
+        for batch in batches:
+            found, around = [], []
+            for text in batch["text"]:
+                text = tokens(text.as_py())
+                c = np.array([known.get(w, classes) for w in [END, *text, END]])
+                free = [i for i, w in enumerate(text) if w not in fixed]
+                found += [text[i] for i in free]
+                around.append((c[:-2] * size + c[2:])[free])
+            codes = np.concatenate(around) if around else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(codes.astype(np.int32))], ["word", "around"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        between = shared.value[2]
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                lists = batch["seen"]
+                owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+                around, times = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+                into, out = np.zeros((len(lists), size)), np.zeros((len(lists), size))
+                np.add.at(into, (owner, around // size), times)
+                np.add.at(out, (owner, around % size), times)
+                best = best_classes(into[:, :classes], out[:, :classes], between)
+                n = into.sum(axis=1).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n), pa.array(best.astype(np.int32))], ["word", "n", "class"])
+
+    seen = train.mapInArrow(neighbours, "word binary, around int").groupBy("word", "around").agg(F.count("*").alias("times"))
+    by_word = seen.groupBy("word").agg(F.collect_list(F.struct("around", "times")).alias("seen"))
+    return by_word.mapInArrow(place, "word binary, n bigint, class int")
+
+
 def smoothed_triples(triples: np.ndarray, prior: float) -> np.ndarray:
     """log10 P(c | a, b) from counts[a, b, c]; each order adds ``prior`` counts from the shorter one."""
     one = triples.sum(axis=(0, 1)) + 1.0
@@ -170,6 +227,13 @@ def smoothed_triples(triples: np.ndarray, prior: float) -> np.ndarray:
     return np.log10(three / three.sum(axis=2, keepdims=True))
 
 
+def with_unseen(sequence: np.ndarray, new: float) -> np.ndarray:
+    """Give the last class, that of unseen words, probability ``new`` after any two classes; the others share the rest."""
+    seen = sequence[..., :-1]
+    seen = seen - np.log10((10**seen).sum(axis=2, keepdims=True)) + np.log10(1 - new)
+    return np.concatenate([seen, np.full_like(sequence[..., -1:], np.log10(new))], axis=2)
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", settings: Settings = Settings()) -> DataFrame:
     """Train on the rows where ``held_out`` is false and score every row.
 
@@ -181,98 +245,129 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ship_package(spark)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
     train = rows.filter(~F.col("held_out")).select("text")
-    work = run_dir(spark, "class-lm")
-    word_counts(train).write.parquet(work)
-    vocabulary = spark.read.parquet(work)
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    head = vocabulary.orderBy(F.desc("n"), "word").limit(settings.head).toPandas()
-    head_n = head["n"].to_numpy(np.int64)
-    clustered, rare = min(settings.clustered, len(head)), settings.classes
-
-    # Passes over the text look words up in this table; words outside it get the number after the last.
-    numbers = spark.sparkContext.broadcast({bytes(w): i for i, w in enumerate(head["word"])})
-    top = spark.sparkContext.broadcast({bytes(w): i for i, w in enumerate(head["word"][:clustered])})
-
-    def pair_numbers(text: list[bytes]) -> np.ndarray:
-        get = top.value.get
-        ids = np.array([get(END, clustered), *[get(w, clustered) for w in text]])
+    work, classes = run_dir(spark, "class-lm"), settings.classes
+    word_counts(train).write.parquet(f"{work}/counts")
+    counts = spark.read.parquet(f"{work}/counts")
+    total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
+    top = counts.orderBy(F.desc("n"), "word").limit(settings.clustered).toPandas()
+    clustered, unseen = len(top), classes
+    numbers = spark.sparkContext.broadcast({bytes(w): i for i, w in enumerate(top["word"])})
+
+    def pair_numbers(text: str | None) -> np.ndarray:
+        get = numbers.value.get
+        ids = np.array([get(w, clustered) for w in [END, *tokens(text)]])
         return ids[:-1] * (clustered + 1) + ids[1:]
 
     pairs = summed(train, pair_numbers, clustered + 1, clustered + 1)[:clustered, :clustered]
-    class_of = np.full(len(head) + 1, rare)
-    class_of[:clustered] = exchange_classes(pairs, settings.classes, settings.rounds)
-    size = settings.classes + 1
-    by_word = spark.sparkContext.broadcast({bytes(w): int(c) for w, c in zip(head["word"][:clustered], class_of)})
-    start = int(class_of[list(head["word"]).index(END)]) if len(head) else rare
-
-    def triple_numbers(text: list[bytes]) -> np.ndarray:
-        get = by_word.value.get
-        c = np.array([start, start, *[get(w, rare) for w in text]])
-        return (c[:-2] * size + c[1:-1]) * size + c[2:]
-
-    triples = summed(train, triple_numbers, size, size * size).reshape(size, size, size)
-    sequence = smoothed_triples(triples, settings.prior)
-
-    class_n = np.bincount(class_of[:-1], weights=head_n, minlength=size)
-    rare_n = float(total - class_n[:rare].sum())
-    rare_words = distinct - clustered
-    discount = settings.discount
-    # Without rare words in training, the class of rare words holds the unknown word alone.
-    freed = discount * rare_words / rare_n if rare_words else 1.0
-    is_rare = class_of[:-1] == rare
-    within = np.log10(np.where(is_rare, (head_n - discount) / max(rare_n, 1), head_n / np.maximum(class_n[class_of[:-1]], 1)))
+    class_of = exchange_classes(pairs, classes, settings.rounds)
+    member = np.eye(classes, dtype=np.int64)[class_of]
+    between = member.T @ pairs @ member
+    fixed = {bytes(w): int(c) for w, c in zip(top["word"], class_of)}
+    top_words = spark.createDataFrame(
+        [(bytearray(w), int(n), fixed[bytes(w)]) for w, n in zip(top["word"], top["n"])], "word binary, n bigint, class int"
+    )
+    known = fixed
+    for k in range(settings.placings):
+        placed_words(train, known, fixed, between).unionByName(top_words).write.parquet(f"{work}/words-{k}")
+        vocabulary = spark.read.parquet(f"{work}/words-{k}")
+        head = vocabulary.orderBy(F.desc("n"), "word").limit(settings.head).toPandas()
+        known = {bytes(w): int(c) for w, c in zip(head["word"], head["class"])}
+    start = known.get(END, unseen)
+    class_n = np.ones(classes + 1)
+    for c, n in vocabulary.groupBy("class").agg(F.sum("n")).collect():
+        class_n[c] = n
+
+    # Texts look words up in this table; words outside it get the number after the last.
+    head_n, head_class = head["n"].to_numpy(np.int64), head["class"].to_numpy(np.int64)
+    within = np.log10(head_n / class_n[head_class])
     base = np.log10((head_n + 1) / (total + distinct + 1))
-    model = spark.sparkContext.broadcast((sequence.ravel(), class_of, np.r_[within, 0.0], np.r_[base, 0.0]))
+    table = spark.sparkContext.broadcast(
+        ({bytes(w): i for i, w in enumerate(head["word"])}, np.r_[head_class, unseen].astype(np.uint8), np.r_[within, 0.0], np.r_[base, 0.0])
+    )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence, class_of, within, base = model.value
-        get, unknown = numbers.value.get, len(class_of) - 1
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per text a row with the classes of its tokens, and one for each word outside the table with its places."""
+        numbers, class_of, within, base = table.value
+        get, far_id = numbers.get, len(class_of) - 1
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             out: list[tuple] = []
+            first = row
             for text in batch["text"]:
                 found = tokens(text.as_py())
-                ids = np.array([get(w, unknown) for w in found])
-                c = np.r_[start, start, class_of[ids]]
-                steps = sequence[(c[:-2] * size + c[1:-1]) * size + c[2:]]
-                far = np.flatnonzero(ids == unknown).tolist()
+                ids = np.array([get(w, far_id) for w in found])
+                places: dict[bytes, list[int]] = {}
+                for i in np.flatnonzero(ids == far_id).tolist():
+                    places.setdefault(found[i], []).append(i)
+                far = sum(map(len, places.values()))
                 # Its key has a space, so it meets no word in the join.
-                out.append((row, b" %d" % row, 0, len(ids), len(ids) - len(far), base[ids].sum(), steps.sum() + within[ids].sum()))
-                out += [(row, w, n, 0, 0, 0.0, 0.0) for w, n in Counter([found[i] for i in far]).items()]
+                out.append((row, b" %d" % row, 0, len(ids), len(ids) - far, base[ids].sum(), within[ids].sum(), class_of[ids].tobytes(), None))
+                out += [(row, w, len(at), 0, 0, 0.0, 0.0, None, at) for w, at in places.items()]
                 row += 1
-            first = row - batch.num_rows
-            columns = list(zip(*out)) or [()] * 7
-            owner = np.array(columns[0], dtype=np.int64)
-            is_text = pa.array(np.array(columns[2]) > 0)
-            at = pa.array(owner - first, pa.int64(), mask=np.array(is_text, dtype=bool))
-            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            columns = list(zip(*out)) or [()] * 9
+            owner = np.array(columns[0], dtype=np.int64) - first
+            at = pa.array(owner, pa.int64(), mask=np.array(columns[2], dtype=np.int64) > 0)
+            kinds = [pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(at), batch["held_out"].take(at), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                ["id", "held_out", "row", "word", "times", "n_tokens", "n_known", "base_score", "score"],
+                ["id", "held_out", "row", "word", "times", "n_tokens", "n_known", "base_score", "within", "codes", "places"],
             )
 
+    def complete(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        """The classes of each text's tokens, with those that the join has found."""
+        for codes, far in batches:
+            done = []
+            for text, words_found in zip(codes, far):
+                c = np.frombuffer(text.as_py(), dtype=np.uint8).copy()
+                for word in words_found.as_py():
+                    c[word["places"]] = word["class"]
+                done.append(c.tobytes())
+            yield pa.array(done, pa.binary())
+
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(
-        score,
-        f"id {kind}, held_out boolean, row bigint, word binary, times bigint, n_tokens bigint, n_known bigint, base_score double, score double",
-    )
     n = F.coalesce("n", F.lit(0))
-    rare_score = F.when(n > 0, F.log10((n - discount) / max(rare_n, 1.0))).otherwise(float(np.log10(freed)))
-    base_score = F.log10((n + 1) / F.lit(float(total + distinct + 1)))
-    return (
-        scored.join(vocabulary, "word", "left")
+    sizes = F.array(*[F.lit(float(x)) for x in class_n])
+    far_within = F.when(n > 0, F.log10(n / F.get(sizes, F.col("class")))).otherwise(0.0)
+    far_base = F.log10((n + 1) / F.lit(float(total + distinct + 1)))
+    (
+        rows.mapInArrow(
+            encode,
+            f"id {kind}, held_out boolean, row bigint, word binary, times bigint, n_tokens bigint, n_known bigint, "
+            "base_score double, within double, codes binary, places array<int>",
+        )
+        .join(vocabulary, "word", "left")
         .groupBy("row")
         .agg(
             F.max("id").alias(id_col),
             F.max("held_out").alias("held_out"),
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base_score") + F.col("times") * base_score).alias("base_score"),
-            F.sum(F.col("score") + F.col("times") * rare_score).alias("score"),
-        )
-        .select(
-            id_col, "held_out", "n_tokens", "n_known",
-            F.lit(int(total)).cast("bigint").alias("train_tokens"), "base_score", "score",
-            F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+            F.sum(F.col("base_score") + F.col("times") * far_base).alias("base_score"),
+            F.sum(F.col("within") + F.col("times") * far_within).alias("within"),
+            F.max("codes").alias("codes"),
+            F.collect_list(F.when((F.col("times") > 0) & (n > 0), F.struct("places", "class"))).alias("far"),
         )
+        .withColumn("codes", F.arrow_udf(complete, "binary")("codes", "far"))
+        .drop("row", "far")
+        .write.parquet(f"{work}/coded")
+    )
+    coded = spark.read.parquet(f"{work}/coded")
+    size = classes + 1
+
+    def triple_numbers(codes: bytes) -> np.ndarray:
+        c = np.r_[start, start, np.frombuffer(codes, dtype=np.uint8)].astype(np.int64)
+        return (c[:-2] * size + c[1:-1]) * size + c[2:]
+
+    triples = summed(coded.filter(~F.col("held_out")).select("codes"), triple_numbers, size, size * size).reshape(size, size, size)
+    new = (settings.discount * once + 1) / (total + 2)
+    sequence = spark.sparkContext.broadcast(with_unseen(smoothed_triples(triples, settings.prior), new).ravel())
+
+    def follow(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([sequence.value[triple_numbers(codes.as_py())].sum() for codes in batch], pa.float64())
+
+    return coded.withColumn("score", F.col("within") + F.arrow_udf(follow, "double")("codes")).select(
+        id_col, "held_out", "n_tokens", "n_known",
+        F.lit(int(total)).cast("bigint").alias("train_tokens"), "base_score", "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
