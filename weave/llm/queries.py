@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from weave.llm.byte_bpe import encode_documents
 from weave.llm.class_lm import score_texts
+from weave.llm.divergence import source_divergence
 from weave.llm.exact_dedup import DigestIndex, match_documents
 from weave.llm.html_text import extract_text
+from weave.llm.importance import importance_ranks
 from weave.llm.neighbours import nearest
 from weave.llm.packing import pack_documents
 from weave.llm.quality import score_quality
+from weave.llm.setsketch import near_duplicates as similar_documents
 from weave.llm.simhash import near_duplicates
 from weave.llm.text import fold
 from weave.llm.toxicity import score_toxicity
@@ -98,3 +101,58 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page."""
     return extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def target_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how much it resembles the benchmark texts, and its rank among the tenth drawn by that."""
+    return importance_ranks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def vocabulary_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source lies from that of other sources, and by which terms from its language's."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+VOCABULARY_DIVERGENCE_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                            '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS words
+  FROM documents
+), uses AS (SELECT doc, lang, source, unnest(words) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS c FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 3),
+langs AS (SELECT lang, sum(c) + count(*) AS total, count(*) AS v FROM kept GROUP BY lang),
+counts AS (SELECT lang, source, term, count(*) AS c FROM uses SEMI JOIN kept USING (lang, term) GROUP BY ALL),
+groups AS (
+  SELECT g.lang, g.source, coalesce(s, 0) + coalesce(v, 0) AS total
+  FROM (SELECT DISTINCT lang, source FROM docs) g LEFT JOIN langs USING (lang)
+  LEFT JOIN (SELECT lang, source, sum(c) AS s FROM counts GROUP BY lang, source) USING (lang, source)
+),
+shares AS (
+  SELECT g.lang, g.source, k.term, coalesce(n.c, 0) AS used,
+         1 + (1000000000::HUGEINT * (coalesce(n.c, 0) + 1)) // g.total::HUGEINT AS p,
+         1 + (1000000000::HUGEINT * (k.c + 1)) // l.total::HUGEINT AS q
+  FROM groups g JOIN kept k USING (lang) JOIN langs l USING (lang) LEFT JOIN counts n USING (lang, source, term)
+),
+pairs AS (
+  SELECT a.lang, a.source, b.source AS item, coalesce(sum((x.p - y.p) * (x.p - y.p) // y.p), 0) AS value
+  FROM groups a JOIN groups b ON a.lang = b.lang AND a.source <> b.source
+  LEFT JOIN shares x ON x.lang = a.lang AND x.source = a.source
+  LEFT JOIN shares y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+  WHERE x.term IS NULL OR y.term IS NOT NULL
+  GROUP BY ALL
+),
+found AS (
+  SELECT lang, source, 'pair' AS part, item, value FROM pairs
+  UNION ALL
+  SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE used > 0 AND p > q
+)
+SELECT lang, source, part, item, CAST(value AS BIGINT) AS value, CAST(rank AS INT) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item) AS rank FROM found)
+WHERE part = 'pair' OR rank <= 200
+"""
+
+
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the group of documents that share at least 80 % of their four-word shingles with each other."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
