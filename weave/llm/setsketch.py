@@ -163,7 +163,8 @@ def near_duplicates(
     def confirm(pairs: DataFrame, name: str) -> DataFrame:
         """Links among ``pairs``, each compared once."""
         likely = stored(likely_links(pairs.distinct(), nodes, min_percent), f"{name}-likely")
-        ends = likely.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+        # Stored, so that its size is known: where it is small, the sets of all other nodes aren't shuffled.
+        ends = stored(likely.select(F.explode(F.array("u", "v")).alias("node")).distinct(), f"{name}-ends")
         members = filled.select("node", "size", "members").join(ends, "node", "left_semi").dropDuplicates(["node"])
         return stored(confirmed_links(likely, stored(members, f"{name}-sets"), min_percent), name)
 
