@@ -20,6 +20,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,12 @@ from weave.session import run_dir, ship_package
 
 # Letters and everything beyond ASCII belong to terms; A-Z are lower-cased, the rest separates.
 _TERM_BYTES = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
-FIRST_PREFIX = 4  # bytes; each level's prefixes are four times as long
+FIRST_PREFIX = 8  # bytes; each level's prefixes are eight times as long
 PREFIX_BITS = 1 << 24
-MAX_HELD = 200_000  # different terms and prefixes that a task merges before it sends them on
+MAX_HELD = 400_000  # different terms and prefixes that a task merges before it sends them on
 _SCALE = 1_000_000_000
 
 
-def _prefix_slot(lang: bytes, prefix: bytes) -> int:
-    return zlib.crc32(prefix, zlib.crc32(lang + b"\0")) % PREFIX_BITS
-
-
 def count_level(docs: DataFrame, above: int, length: int, kept: np.ndarray | None) -> DataFrame:
     """Per language, source and term of more than ``above`` and at most ``length`` bytes: ``docs`` and ``uses``.
 
@@ -51,16 +48,14 @@ def count_level(docs: DataFrame, above: int, length: int, kept: np.ndarray | Non
     def rows(held: dict) -> pa.RecordBatch:
         out = []
         for (lang, source), (docs_with, uses, prefixes) in held.items():
-            key = lang.encode("utf-8", "replace")
-
-            def open_(term: bytes) -> bool:
-                if kept is None:
-                    return True
-                slot = _prefix_slot(key, term[:above])
-                return bool(kept[slot >> 3] >> (slot & 7) & 1)
-
-            out += [(lang, source, t, n, uses[t]) for t, n in docs_with.items() if open_(t)]
-            out += [(lang, None, p, n, None) for p, n in prefixes.items() if open_(p)]
+            if kept is not None:
+                start = zlib.crc32(lang.encode("utf-8", "replace") + b"\0")
+                for found in docs_with, prefixes:
+                    slots = np.fromiter((zlib.crc32(t[:above], start) for t in found), np.int64, len(found)) % PREFIX_BITS
+                    for t in compress(list(found), (kept[slots >> 3] >> (slots & 7) & 1) == 0):
+                        del found[t]
+            out += [(lang, source, t, n, uses[t]) for t, n in docs_with.items()]
+            out += [(lang, None, p, n, None) for p, n in prefixes.items()]
         types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, types)], names)
 
@@ -71,7 +66,7 @@ def count_level(docs: DataFrame, above: int, length: int, kept: np.ndarray | Non
             for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
                 docs_with, uses, prefixes = held[lang, source]
                 size -= len(docs_with) + len(prefixes)
-                terms = text.as_py().encode("utf-8", "replace").translate(_TERM_BYTES).split()
+                terms = text.as_py().translate(_TERM_BYTES).split()
                 whole = [t for t in terms if above < len(t) <= length]
                 uses.update(whole)
                 docs_with.update(set(whole))
@@ -84,7 +79,7 @@ def count_level(docs: DataFrame, above: int, length: int, kept: np.ndarray | Non
                     size = 0
         yield rows(held)
 
-    return docs.mapInArrow(run, "lang string, source string, term binary, docs long, uses long")
+    return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, "lang string, source string, term binary, docs long, uses long")
 
 
 def kept_terms(docs: DataFrame, min_docs: int, work: str) -> DataFrame:
@@ -118,7 +113,7 @@ def kept_terms(docs: DataFrame, min_docs: int, work: str) -> DataFrame:
             return terms.select("lang", F.decode("term", "UTF-8").alias("term"), "counts")
         words = np.zeros(PREFIX_BITS // 64, np.int64)
         words[table["at"].to_numpy()] = table["bits"].to_numpy()
-        kept, above, length = words.view(np.uint8), length, length * 4
+        kept, above, length = words.view(np.uint8), length, length * 8
 
 
 def shares(uses: np.ndarray, total: np.ndarray) -> np.ndarray:
