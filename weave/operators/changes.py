@@ -9,13 +9,16 @@ or without the copies and need no separate de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weave.operators.wide import declared
 from weave.schemas import PERSON_FIELDS
 
 CHANGE_COLUMNS = ["seq", "tbl", "rowkey", "pos", "family", "qualifier", "value", "change_ts"]
+# Events of one record are walked in stretches of so many event ids, so a record that changes all the time
+# spreads over many tasks.
+STRETCH = 100_000
 INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
@@ -107,3 +110,42 @@ def merge_person_records(current: DataFrame | None, cells: DataFrame) -> DataFra
     rows = cells.groupBy("rowkey").agg(*fields, F.max("seq").alias("last_seq"))
     any_set = F.col("name").isNotNull() | F.col("age").isNotNull() | F.col("email").isNotNull() | F.col("payload").isNotNull()
     return rows.filter(any_set).select(F.col("rowkey").alias("rowId"), *PERSON_FIELDS, "last_seq")
+
+
+def person_history(changes: DataFrame, families: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """Every past state of each person record: rowId, from_seq, to_seq (null while it holds) and the person fields.
+
+    A state holds from the event that left it to the next event that left another one. Each field keeps its value
+    until an event sets or clears it. States without any field only end the one before.
+    """
+    cells = delivered(changes, families).filter(F.col("qualifier").isin(*PERSON_FIELDS))
+    # A struct around the value tells a cleared field (a struct with null) from an untouched one (null).
+    touched = [F.max_by(F.when(F.col("qualifier") == q, F.struct("value")), F.when(F.col("qualifier") == q, F.col("pos"))).alias(q) for q in PERSON_FIELDS]
+    events = cells.groupBy("rowkey", "seq").agg(*touched).withColumn("stretch", F.floor(F.col("seq") / stretch))
+
+    # What each stretch of events starts from.
+    earlier = Window.partitionBy("rowkey").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        events.groupBy("rowkey", "stretch").agg(*[F.max_by(q, F.when(F.col(q).isNotNull(), F.col("seq"))).alias(q) for q in PERSON_FIELDS])
+        .select("rowkey", "stretch", *[F.last(q, ignorenulls=True).over(earlier).alias(f"start_{q}") for q in PERSON_FIELDS])
+    )
+    inside = Window.partitionBy("rowkey", "stretch").orderBy("seq")
+    before, until = inside.rowsBetween(Window.unboundedPreceding, -1), inside.rowsBetween(Window.unboundedPreceding, 0)
+
+    def state(frame) -> Column:
+        return F.struct(*[F.coalesce(F.last(q, ignorenulls=True).over(frame), F.col(f"start_{q}"))["value"].alias(q) for q in PERSON_FIELDS])
+
+    changed = (
+        events.join(starts, ["rowkey", "stretch"])
+        .select("rowkey", "stretch", "seq", state(before).alias("old"), state(until).alias("new"))
+        .filter("NOT (old <=> new)")
+    )
+    # The next change is in the same stretch or the first one of a later stretch.
+    later = Window.partitionBy("rowkey").orderBy("stretch")
+    following = changed.groupBy("rowkey", "stretch").agg(F.min("seq").alias("first")).select(
+        "rowkey", "stretch", F.lead("first").over(later).alias("next_first")
+    )
+    history = changed.withColumn("next", F.lead("seq").over(inside)).join(following, ["rowkey", "stretch"]).select(
+        F.col("rowkey").alias("rowId"), F.col("seq").alias("from_seq"), F.coalesce("next", "next_first").alias("to_seq"), "new.*"
+    )
+    return history.filter(F.coalesce(*PERSON_FIELDS).isNotNull())

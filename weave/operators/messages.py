@@ -6,7 +6,7 @@ A fragment is ``(key, value, sort, len)``: ``sort`` is its 0-based position in m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weave.functions.fragments import classify_records
@@ -167,3 +167,25 @@ def arrival_lag(fragments: DataFrame) -> DataFrame:
     ).withColumn(
         "span_seconds", (F.unix_micros("last_arrived") - F.unix_micros("first_arrived")) / F.lit(1_000_000.0)
     )
+
+
+def missing_runs(fragments: DataFrame, order: list[str | Column] | None = None) -> DataFrame:
+    """The positions that no fragment of a message holds, as unbroken runs: key, first_missing, last_missing, len.
+
+    A run lies between two neighbouring positions that arrived, so absent positions are never listed one by one:
+    a message that claims two billion fragments and has one gives at most two rows.
+    """
+    by_position = Window.partitionBy("key").orderBy("sort")
+    near = first_per_position(fragments, order or ARRIVAL_ORDER).select(
+        "key", "sort",
+        F.first("len").over(by_position).alias("len"),
+        F.lag("sort").over(by_position).alias("before"),
+        F.lead("sort").over(by_position).alias("after"),
+    )
+    # What comes before the first position that arrived, and what comes after each one.
+    ahead = F.when(F.col("before").isNull(), F.struct(F.lit(0).alias("first_missing"), (F.col("sort") - 1).alias("last_missing")))
+    behind = F.struct(
+        (F.col("sort") + 1).alias("first_missing"), (F.least(F.coalesce("after", "len"), "len") - 1).alias("last_missing")
+    )
+    runs = near.filter("sort < len").select("key", F.inline(F.filter(F.array(ahead, behind), lambda r: r["first_missing"] <= r["last_missing"])), "len")
+    return runs.select("key", "first_missing", "last_missing", "len")

@@ -38,6 +38,11 @@ def person_current(spark, tables_dir, target: str | None = None):
     return write_version(C.merge_person_records(current, cells), target, last or done)
 
 
+def person_history(spark, tables_dir):
+    """Every past state of each person record, with the events between which it held."""
+    return C.person_history(read_table(spark, tables_dir, "row_changes"), read_table(spark, tables_dir, "column_families"))
+
+
 # Reference SQL (DuckDB dialect).
 _REPLICATED = "(SELECT DISTINCT tbl, family FROM column_families WHERE replicated)"
 READ_CHANGES_SQL = f"""
@@ -79,3 +84,27 @@ WITH c AS (
 )
 SELECT * FROM r WHERE name IS NOT NULL OR age IS NOT NULL OR email IS NOT NULL OR payload IS NOT NULL
 """
+_STATES = ", ".join(
+    f"last_value({q} IGNORE NULLS) OVER w AS {q}" for q in ["name", "age", "email", "payload"]
+)
+_TOUCHED = ", ".join(
+    f"CASE WHEN bool_or(qualifier = '{q}') THEN {{'v': arg_max_null(value, pos) FILTER (WHERE qualifier = '{q}')}} END AS {q}"
+    for q in ["name", "age", "email", "payload"]
+)
+PERSON_HISTORY_SQL = f"""
+WITH cells AS (SELECT DISTINCT rowkey, seq, pos, qualifier, value FROM row_changes SEMI JOIN {_REPLICATED} USING (tbl, family)),
+events AS (SELECT rowkey, seq, {_TOUCHED} FROM cells WHERE qualifier IN ('name', 'age', 'email', 'payload') GROUP BY rowkey, seq),
+states AS (SELECT rowkey, seq, {_STATES} FROM events WINDOW w AS (PARTITION BY rowkey ORDER BY seq)),
+plain AS (SELECT rowkey, seq, {{'name': name.v, 'age': age.v, 'email': email.v, 'payload': payload.v}} AS s FROM states),
+old AS (
+  SELECT *, lag(s, 1, {{'name': NULL, 'age': NULL, 'email': NULL, 'payload': NULL}}) OVER (PARTITION BY rowkey ORDER BY seq) AS o FROM plain
+),
+changed AS (
+  SELECT rowkey, seq, s, lead(seq) OVER (PARTITION BY rowkey ORDER BY seq) AS next
+  FROM old
+  WHERE s.name IS DISTINCT FROM o.name OR s.age IS DISTINCT FROM o.age OR s.email IS DISTINCT FROM o.email
+     OR s.payload IS DISTINCT FROM o.payload
+)
+SELECT rowkey AS rowId, seq AS from_seq, next AS to_seq, s.name AS name, s.age AS age, s.email AS email, s.payload AS payload
+FROM changed WHERE coalesce(s.name, s.age, s.email, s.payload) IS NOT NULL
+"""

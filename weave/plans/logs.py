@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weave.operators import logs as L
 from weave.operators import messages as M
+from weave.operators import sessions as S
 from weave.session import run_dir
 from weave.sources.files import read_json, write_json, write_lines, write_parquet
 from weave.sources.jdbc import read_jdbc, write_jdbc
@@ -90,6 +91,11 @@ def top_client_ips(spark, tables_dir, k: int = 10):
     return L.top_values(_logs(spark, tables_dir), "ip", k)
 
 
+def client_sessions(spark, tables_dir, gap_seconds: int = S.GAP_SECONDS):
+    """Each client's requests in sessions that end when it is silent for longer than ``gap_seconds``."""
+    return S.client_sessions(S.client_requests(_logs(spark, tables_dir)), gap_seconds)
+
+
 def approx_distinct_ips(spark, tables_dir):
     return L.approx_distinct_by(_logs(spark, tables_dir), "level", "ip")
 
@@ -270,3 +276,19 @@ SELECT date_trunc('hour', ts) AS hour, level, count(*) AS rows FROM (
   FROM weblogs
 ) WHERE ts IS NOT NULL GROUP BY ALL
 """
+REQUESTS_SQL = r"""
+WITH requests AS (
+  SELECT DISTINCT id, ip, url, level, try_strptime(times, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM weblogs
+  WHERE ip IS NOT NULL AND regexp_full_match(times, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    AND try_strptime(times, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts, id) > INTERVAL 30 MINUTE, true) AS starts FROM requests
+), sessions AS (
+  SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY ip ORDER BY ts, id) AS session FROM marked
+)
+"""
+CLIENT_SESSIONS_SQL = REQUESTS_SQL + """
+SELECT ip, min(ts) AS started, max(ts) AS ended, count(*) AS requests, count(*) FILTER (WHERE level = 'error') AS errors
+FROM sessions GROUP BY ip, session
+"""
