@@ -38,6 +38,16 @@ def test_word_updates_per_window(spark, scratch):
     assert got == sorted([(w[0], "x", 1), (w[0], "y", 1), (w[1], "x", 2), (w[2], "x", 3), (w[2], "y", 2)])
 
 
+def test_late_line_counts_in_later_windows_too(spark, scratch):
+    _lines(spark, scratch, 0, [(1, T0 + dt.timedelta(seconds=25), "x"), (2, T0 + dt.timedelta(seconds=61), "x")])
+    run = lambda: SW.run_word_updates(spark, f"{scratch}/source/*/*.parquet", f"{scratch}/out").awaitTermination()
+    run()
+    _lines(spark, scratch, 1, [(3, T0, "x x"), (4, T0 + dt.timedelta(seconds=26), "x")])  # both belong before the last window
+    run()
+    got = sorted((r.batch_start, r["count"]) for r in SW.read_updates(spark, f"{scratch}/out").collect())
+    assert got == [(T0, 2), (T0 + dt.timedelta(seconds=20), 4), (T0 + dt.timedelta(seconds=60), 5)]
+
+
 def _changes(spark, folder, i, rows):
     spark.createDataFrame(rows, ROW_CHANGE).coalesce(1).write.parquet(f"{folder}/source/slice_{i:04d}")
 

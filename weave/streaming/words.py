@@ -9,7 +9,7 @@ totals as they stood after a micro-batch straight from the aggregation's checkpo
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -69,16 +69,18 @@ def _update_word(key, frames, state):
         c = frame.groupby("window_s")["size"].sum()
         per_window = c if per_window is None else per_window.add(c, fill_value=0)
     if per_window is None:
-        yield pd.DataFrame({"window_s": [], "word": [], "count": []})
+        yield pd.DataFrame({"window_s": [], "word": [], "count": [], "found": []})
         return
     per_window = per_window.sort_index().astype("int64")
     running = per_window.cumsum() + total
     state.update((int(running.iloc[-1]),))
-    yield pd.DataFrame({"window_s": per_window.index.astype("int64"), "word": key[0], "count": running.to_numpy()})
+    yield pd.DataFrame({"window_s": per_window.index.astype("int64"), "word": key[0], "count": running.to_numpy(),
+                        "found": per_window.to_numpy()})
 
 
 def word_updates(lines: DataFrame) -> DataFrame:
-    """batch_start, word, count: the running total of each word at the end of every window it occurs in.
+    """batch_start, word, count, found: the running total of each word at the end of every window it occurs in, and
+    how often this micro-batch found it there.
 
     Words are counted per window before the shuffle and the counts added up as they stream through
     Arrow batches, so a frequent word costs one row per window and batch."""
@@ -88,9 +90,9 @@ def word_updates(lines: DataFrame) -> DataFrame:
     )
     counts = windows.mapInPandas(_count_words, "word string, window_s long, size long")
     out = counts.groupBy("word").applyInPandasWithState(
-        _update_word, "window_s long, word string, count long", "total long", "append", GroupStateTimeout.NoTimeout
+        _update_word, "window_s long, word string, count long, found long", "total long", "append", GroupStateTimeout.NoTimeout
     )
-    return out.select(F.timestamp_seconds("window_s").alias("batch_start"), "word", "count")
+    return out.select(F.timestamp_seconds("window_s").alias("batch_start"), "word", "count", "found")
 
 
 def run_word_updates(spark: SparkSession, source: str | DataFrame, out: str, trigger: str | None = None,
@@ -103,6 +105,10 @@ def run_word_updates(spark: SparkSession, source: str | DataFrame, out: str, tri
 
 
 def read_updates(spark: SparkSession, out: str) -> DataFrame:
-    """One row per window and word. Where several micro-batches read lines of one window, the last total stands."""
-    updates = read_sink(spark, f"{out}/updates", "batch_start timestamp, word string, count long")
-    return updates.groupBy("batch_start", "word").agg(F.max("count").alias("count"))
+    """One row per window and word with its running total: batch_start, word, count.
+
+    The totals are added up from what each micro-batch found, so a line that came late counts in its own window and in
+    all later ones, however the stream was cut. A word has one row a window here, whatever its number."""
+    updates = read_sink(spark, f"{out}/updates", "batch_start timestamp, word string, count long, found long")
+    running = F.sum("found").over(Window.partitionBy("word").orderBy("batch_start"))
+    return updates.groupBy("batch_start", "word").agg(F.sum("found").alias("found")).select("batch_start", "word", running.alias("count"))
