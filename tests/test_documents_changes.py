@@ -35,7 +35,7 @@ def test_index_twice_adds_nothing_and_copies_get_distinct_ids(spark):
     docs = D.index_documents(rows, "trade", ["tradeId", "tradeType", "tradeTime"])
     ids = [r._id for r in docs.collect()]
     assert len(ids) == 3 == len(set(ids))
-    assert D.append_documents(docs, docs).count() == 3
+    assert D.new_documents(docs, docs).count() == 0
 
 
 def test_search_caps_hits(spark):

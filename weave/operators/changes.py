@@ -93,6 +93,17 @@ def person_cells(changes: DataFrame, families: DataFrame, since: int = 0) -> Dat
     )
 
 
+def person_values(cells: DataFrame, tbl: str = "people", family: str = "info") -> DataFrame:
+    """Per (rowkey, qualifier) of the person fields in one family: the last cell's value (null clears) and its seq."""
+    fields = cells.filter((F.col("tbl") == tbl) & (F.col("family") == family) & F.col("qualifier").isin(*PERSON_FIELDS))
+    return fields.groupBy("rowkey", "qualifier").agg(F.max_by("value", F.struct("seq", "pos")).alias("value"), F.max("seq").alias("seq"))
+
+
+def person_documents(records: DataFrame) -> DataFrame:
+    """Person records as documents: the age as a number, 0 when it isn't one."""
+    return records.select("rowId", "name", parse_age(F.col("age")).alias("age"), "email", "payload")
+
+
 def merge_person_records(current: DataFrame | None, cells: DataFrame) -> DataFrame:
     """Merge per-field changes into the current-record table: touched fields take the new value
     (null clears), untouched fields keep theirs; rows left with no field set are removed."""

@@ -39,12 +39,9 @@ def index_documents(rows: DataFrame, doc_type: str, fields: list[str]) -> DataFr
     return copies.select(F.lit(doc_type).alias("_type"), document_id(fields, F.col("_copy")).alias("_id"), *fields)
 
 
-def append_documents(collection: DataFrame | None, docs: DataFrame) -> DataFrame:
-    """The collection with ``docs`` appended; documents whose id is already present are skipped,
-    so a retried batch adds nothing."""
-    if collection is None:
-        return docs
-    return collection.unionByName(docs.join(collection.select("_id"), "_id", "left_anti"))
+def new_documents(docs: DataFrame, collection: DataFrame | None) -> DataFrame:
+    """Those of ``docs`` that ``collection`` lacks, so that loading a batch again adds nothing."""
+    return docs if collection is None else docs.join(collection.select("_id"), "_id", "left_anti").select(docs.columns)
 
 
 def _ops(ops: DataFrame, kind: str) -> DataFrame:

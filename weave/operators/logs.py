@@ -63,6 +63,17 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def merge_logs(table: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per id of both sources, with ``source`` and ``day``: the record of ``table`` if it has the id, else that of
+    the last line (largest line_id). ``day`` is null without a real date, however the time is written."""
+    record = F.struct(*LOG_COLUMNS[1:], "source").alias("record")
+    rows = table.select("id", F.lit(1).alias("rank"), F.lit(0).cast("long").alias("line_id"), *LOG_COLUMNS[1:], F.lit("table").alias("source"))
+    other = lines.select("id", F.lit(0).alias("rank"), "line_id", *LOG_COLUMNS[1:], F.lit("file").alias("source"))
+    chosen = rows.unionByName(other).groupBy("id").agg(F.max_by(record, F.struct("rank", "line_id")).alias("record"))
+    merged = chosen.select("id", "record.*").withColumn("day", leading_date(F.col("times")))
+    return merged.hint("rebalance", "day")  # a few files a day, and several tasks for a day that is large
+
+
 # ---------------------------------------------------------------- projections and filters
 
 

@@ -56,6 +56,12 @@ def decode_fragments(records: DataFrame, dedupe: bool = True, store: str | None
     return fragments, rejects
 
 
+def stored_fragments(records: DataFrame) -> DataFrame:
+    """Valid fragments with the id of their record (topic, partition, offset), each record once."""
+    valid = classify_records(distinct_records(records)).filter(F.col("reason").isNull())
+    return valid.select(*RECORD_ID, *[F.col(f"f_{c}").alias(c) for c in ("key", "value", "sort", "len")])
+
+
 def first_per_position(fragments: DataFrame, order: list[str | Column]) -> DataFrame:
     """Keep one fragment per (key, sort): the one that is smallest in ``order``.
 
@@ -117,16 +123,6 @@ def group_positions(fragments: DataFrame) -> DataFrame:
     )
 
 
-def page_fragments(fragments: DataFrame, skip: int, count: int) -> DataFrame:
-    """Rows ``skip+1 .. skip+count`` of the fragments ordered by partition, then offset."""
-    if skip < 0 or count < 0:
-        raise ValueError("skip and count must be >= 0")
-    ranked = with_row_number(fragments, ["partition", "offset"], name="row")
-    return ranked.filter((F.col("row") > skip) & (F.col("row") <= skip + count)).select(
-        "row", "key", "value", "sort", "len", "partition", "offset"
-    )
-
-
 def fragment_payloads(fragments: DataFrame) -> DataFrame:
     """Fragments as topic records in (partition, offset) order: seq, rec_key (none), JSON value."""
     ranked = with_row_number(fragments, ["partition", "offset"], name="seq")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from weave.operators import changes as C
+from weave.operators import wide as W
 from weave.session import run_dir
 from weave.sources.tables import read_table
 from weave.sources.versions import last_version, write_version
@@ -43,6 +44,23 @@ def person_history(spark, tables_dir):
     return C.person_history(read_table(spark, tables_dir, "row_changes"), read_table(spark, tables_dir, "column_families"))
 
 
+def person_collection_rebuild(spark, tables_dir, target: str | None = None):
+    """The person collection from the wide table and all changes logged since, stored in ``target``.
+
+    Each version is named by the last event it holds. Run again, the job goes on from there and reads only later events;
+    so can a change-capture stream, with that event as its ``since``."""
+    target = target or run_dir(spark, "person_collection")
+    current, done = last_version(spark, target)
+    changes = read_table(spark, tables_dir, "row_changes").filter(F.col("seq") > (done or 0))
+    last = changes.agg(F.max("seq")).first()[0]
+    if current is None:
+        stored = C.person_values(W.current_cells(read_table(spark, tables_dir, "wide_cells")).withColumn("pos", F.lit(0)).withColumn("seq", F.lit(0).cast("long")))
+        current = C.merge_person_records(None, stored)
+    elif last is None:
+        return C.person_documents(current)
+    return C.person_documents(write_version(C.merge_person_records(current, C.person_values(changes)), target, last or 0))
+
+
 # Reference SQL (DuckDB dialect).
 _REPLICATED = "(SELECT DISTINCT tbl, family FROM column_families WHERE replicated)"
 READ_CHANGES_SQL = f"""
@@ -108,3 +126,20 @@ changed AS (
 SELECT rowkey AS rowId, seq AS from_seq, next AS to_seq, s.name AS name, s.age AS age, s.email AS email, s.payload AS payload
 FROM changed WHERE coalesce(s.name, s.age, s.email, s.payload) IS NOT NULL
 """
+PERSON_COLLECTION_REBUILD_SQL = """
+WITH wanted AS (SELECT unnest(['name', 'age', 'email', 'payload']) AS qualifier),
+cells AS (
+  SELECT rowkey, qualifier, value, -1 AS seq, version AS pos FROM wide_cells WHERE tbl = 'people' AND family = 'info'
+  UNION ALL
+  SELECT rowkey, qualifier, value, seq, pos FROM row_changes WHERE tbl = 'people' AND family = 'info'
+), last AS (
+  SELECT rowkey, qualifier, arg_max_null(value, (seq, pos)) AS value FROM cells SEMI JOIN wanted USING (qualifier) GROUP BY rowkey, qualifier
+), people AS (
+  SELECT rowkey, max(value) FILTER (WHERE qualifier = 'name') AS name, max(value) FILTER (WHERE qualifier = 'age') AS age,
+         max(value) FILTER (WHERE qualifier = 'email') AS email, max(value) FILTER (WHERE qualifier = 'payload') AS payload
+  FROM last GROUP BY rowkey HAVING count(value) > 0
+)
+SELECT rowkey AS rowId, name, coalesce(CASE WHEN regexp_full_match(trim(age), '[+-]?[0-9]+') THEN try_cast(trim(age) AS INT) END, 0) AS age,
+       email, payload
+FROM people
+"""

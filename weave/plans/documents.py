@@ -4,59 +4,79 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weave.operators import documents as D
 from weave.session import run_dir
 from weave.sources.files import write_parquet
+from weave.sources.stored import append_rows, read_stored, replace_rows
 from weave.sources.tables import read_table
 
 TRADE_FIELDS = ["tradeId", "tradeType", "tradeTime"]
 UPDATABLE = ["tradeType", "tradeTime"]
 
 
-def _docs(spark, tables_dir):
-    return D.index_documents(read_table(spark, tables_dir, "trades"), "trade", TRADE_FIELDS)
+def _docs(spark, tables_dir, target=None):
+    """The documents of the collection ``target``; a new one starts with all trades."""
+    docs = read_stored(spark, target) if target else None
+    return D.index_documents(read_table(spark, tables_dir, "trades"), "trade", TRADE_FIELDS) if docs is None else docs
 
 
-def _write_collection(spark, docs, job):
-    target = run_dir(spark, job)
-    write_parquet(docs, target)
-    return spark.read.parquet(target)
+def trade_index_bulk(spark, tables_dir, target: str | None = None):
+    """Append every trade as a document to the collection ``target``, and return what it holds.
 
+    Only documents that the collection lacks are written, so a retried load adds nothing."""
+    target = target or run_dir(spark, "trade_collection")
+    append_rows(D.new_documents(_docs(spark, tables_dir), read_stored(spark, target)), target, uuid.uuid4().hex)
+    return read_stored(spark, target)
 
-def trade_index_bulk(spark, tables_dir):
-    """Index every trade as a document and append them to a collection; a retried batch adds nothing."""
-    docs = _docs(spark, tables_dir)
-    target = run_dir(spark, "trade_collection")
-    write_parquet(docs, target)
-    # Retrying the same batch against the written collection appends no document.
-    retried = D.append_documents(spark.read.parquet(target), docs)
-    write_parquet(retried, f"{target}_retried")
-    return spark.read.parquet(f"{target}_retried")
+
+def trade_append_daily(spark, tables_dir, target: str | None = None):
+    """Append the trades to the collection in ``target`` day by day; returns for each day: day, added, total.
+
+    A day writes only its own documents, and one that the collection holds already adds nothing."""
+    target = target or run_dir(spark, "trade_daily")
+    trades = read_table(spark, tables_dir, "trades")
+    day = F.floor(F.col("tradeTime") / F.lit(86_400_000)).alias("day")
+    # One row per calendar day.
+    for row in trades.select(day).distinct().orderBy(F.asc_nulls_last("day")).collect():
+        docs = D.index_documents(trades.filter(day.eqNullSafe(F.lit(row.day))), "trade", TRADE_FIELDS)
+        append_rows(docs, target, f"day-{row.day}")
+    stored = read_stored(spark, target)
+    if stored is None:
+        return spark.createDataFrame([], "day long, added long, total long")
+    total = F.sum("added").over(Window.orderBy(F.asc_nulls_last("day")))
+    return stored.groupBy(day).agg(F.count(F.lit(1)).alias("added")).select("day", "added", total.alias("total"))
 
 
 def trade_search(spark, tables_dir, query: str = "b", size: int = 200):
     """Search the trades by type; they are indexed once and the stored collection is searched."""
-    return D.search(_write_collection(spark, _docs(spark, tables_dir), "trade_searched"), "tradeType", query, size)
+    return D.search(replace_rows(_docs(spark, tables_dir), run_dir(spark, "trade_searched")), "tradeType", query, size)
 
 
-def trade_update(spark, tables_dir):
-    docs, unmatched = D.update_documents(_docs(spark, tables_dir), read_table(spark, tables_dir, "trade_ops"), UPDATABLE)
+def trade_update(spark, tables_dir, target: str | None = None):
+    """Apply the updates to the collection ``target``, which holds the result afterwards."""
+    docs, unmatched = D.update_documents(_docs(spark, tables_dir, target), read_table(spark, tables_dir, "trade_ops"), UPDATABLE)
     write_parquet(unmatched, run_dir(spark, "trade_update_unmatched"))
-    return _write_collection(spark, docs.select("_id", *TRADE_FIELDS), "trade_updated")
+    return replace_rows(docs, target or run_dir(spark, "trade_updated")).select("_id", *TRADE_FIELDS)
 
 
-def trade_delete(spark, tables_dir):
-    remaining, report = D.delete_documents(_docs(spark, tables_dir), read_table(spark, tables_dir, "trade_ops"))
-    write_parquet(remaining, run_dir(spark, "trade_deleted"))
-    return report
+def trade_delete(spark, tables_dir, target: str | None = None):
+    """Delete the requested trades from the collection ``target``, and report for each request what it removed."""
+    remaining, report = D.delete_documents(_docs(spark, tables_dir, target), read_table(spark, tables_dir, "trade_ops"))
+    # The report is about the collection as it was, so it is stored before the change.
+    written = run_dir(spark, "trade_delete_report")
+    write_parquet(report, written)
+    replace_rows(remaining, target or run_dir(spark, "trade_deleted"))
+    return spark.read.parquet(written)
 
 
-def trade_apply_ops(spark, tables_dir):
-    docs, unmatched = D.apply_ops(_docs(spark, tables_dir), read_table(spark, tables_dir, "trade_ops"), UPDATABLE)
+def trade_apply_ops(spark, tables_dir, target: str | None = None):
+    """Apply updates and deletes in order to the collection ``target``, which holds the result afterwards."""
+    docs, unmatched = D.apply_ops(_docs(spark, tables_dir, target), read_table(spark, tables_dir, "trade_ops"), UPDATABLE)
     write_parquet(unmatched, run_dir(spark, "trade_ops_unmatched"))
-    return _write_collection(spark, docs.select("_id", *TRADE_FIELDS), "trade_ops_applied")
+    return replace_rows(docs, target or run_dir(spark, "trade_ops_applied")).select("_id", *TRADE_FIELDS)
 
 
 def trade_collection_drop(spark, tables_dir, name: str | None = None):
@@ -136,3 +156,7 @@ TRADE_APPLY_OPS_SQL = DOCS_SQL + _PATCHES + """
   SELECT * FROM docs WHERE tradeId NOT IN (SELECT tradeId FROM trade_ops WHERE lower(op) = 'delete')
 )
 """ + _PATCHED.format(docs="survivors")
+TRADE_APPEND_DAILY_SQL = """
+SELECT day, added, CAST(sum(added) OVER (ORDER BY day NULLS LAST) AS BIGINT) AS total
+FROM (SELECT CAST(floor(tradeTime / 86400000.0) AS BIGINT) AS day, count(*) AS added FROM trades GROUP BY ALL)
+"""

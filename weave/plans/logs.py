@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from weave.operators import logs as L
 from weave.operators import messages as M
 from weave.operators import sessions as S
-from weave.session import run_dir
-from weave.sources.files import read_json, write_json, write_lines, write_parquet
+from weave.session import path_exists, run_dir
+from weave.sources.files import read_json, write_json, write_parquet
 from weave.sources.jdbc import read_jdbc, write_jdbc
+from weave.sources.pages import number_rows, publish_pages, read_rows
+from weave.sources.stored import read_stored, replace_rows
 from weave.sources.tables import read_table
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -72,11 +74,9 @@ def format_log_times(spark, tables_dir):
     return L.format_times(_logs(spark, tables_dir))
 
 
-def log_dedupe_by_id(spark, tables_dir):
-    """One row per id, written as Parquet and read back."""
-    target = run_dir(spark, "weblogs_dedup")
-    write_parquet(L.dedupe_by_id(_logs(spark, tables_dir)), target)
-    return spark.read.parquet(target)
+def log_dedupe_by_id(spark, tables_dir, target: str | None = None):
+    """One row per id, in place of what the stored table ``target`` held."""
+    return replace_rows(L.dedupe_by_id(_logs(spark, tables_dir)), target or run_dir(spark, "weblogs_dedup"))
 
 
 def daily_level_counts(spark, tables_dir):
@@ -100,33 +100,67 @@ def approx_distinct_ips(spark, tables_dir):
     return L.approx_distinct_by(_logs(spark, tables_dir), "level", "ip")
 
 
-def _export(spark, tables_dir, line, job, offset, count, target):
-    out = L.export_page(_logs(spark, tables_dir), line, offset, count)
-    write_lines(out, "line", target or run_dir(spark, job), line_sep="\r\n")
+def _export(spark, tables_dir, line, job, offset, count, target, numbering):
+    if numbering is None and offset == 0 and count is None:
+        out = L.export_page(_logs(spark, tables_dir), line)
+    else:
+        page = read_rows(_numbered(spark, tables_dir, numbering), offset, count)
+        # Only the page is put in order for its text files.
+        out = page.repartitionByRange("row").sortWithinPartitions("row").select((F.col("row") - offset + 1).alias("row"), line.alias("line"))
+    replace_rows(out.select(F.col("line").alias("value")), target or run_dir(spark, job), fmt="text", lineSep="\r\n")
     return out
 
 
-def log_export_tsv(spark, tables_dir, offset: int = 0, count: int | None = None, target: str | None = None):
-    """A page of logs by id as tab-separated CRLF text with dates only, in the new folder ``target``; returns (row, line)."""
-    return _export(spark, tables_dir, L.tsv_line(), "logs_tsv", offset, count, target)
+def _numbered(spark, tables_dir, folder=None):
+    """All logs numbered by id, kept in ``folder``: only the first call sorts them."""
+    if folder and path_exists(spark, f"{folder}/_SUCCESS"):
+        return spark.read.parquet(folder)
+    return number_rows(_logs(spark, tables_dir), ["id"], folder or run_dir(spark, "logs_numbered"))
 
 
-def log_export_jsonl(spark, tables_dir, offset: int = 0, count: int | None = None, target: str | None = None):
-    """A page of logs by id as CRLF JSON lines with dates only, in the new folder ``target``; returns (row, line)."""
-    return _export(spark, tables_dir, L.json_line(), "logs_jsonl", offset, count, target)
+def log_export_tsv(spark, tables_dir, offset: int = 0, count: int | None = None, target: str | None = None, numbering: str | None = None):
+    """A page of logs by id as tab-separated CRLF text with dates only; returns (row, line).
 
+    The text replaces what the stored table ``target`` held. Give further pages the same folder ``numbering``: the first
+    one numbers the logs there, the others don't sort the table again."""
+    return _export(spark, tables_dir, L.tsv_line(), "logs_tsv", offset, count, target, numbering)
 
-def log_publish(spark, tables_dir):
-    """Logs by id as JSON records keyed by their 0-based row index, appended to a topic stand-in."""
+
+def log_export_jsonl(spark, tables_dir, offset: int = 0, count: int | None = None, target: str | None = None, numbering: str | None = None):
+    """A page of logs by id as CRLF JSON lines with dates only; otherwise like ``log_export_tsv``."""
+    return _export(spark, tables_dir, L.json_line(), "logs_jsonl", offset, count, target, numbering)
+
+
+def log_publish(spark, tables_dir, topic: str | None = None):
+    """Logs by id as JSON records keyed by their 0-based row index, appended to the folder ``topic``; returns what it holds."""
     ranked = L.page(_logs(spark, tables_dir))
     records = ranked.select(
         (F.col("row") - 1).cast("string").alias("rec_key"), L.json_line(date_only=None).alias("value")
     )
-    target = run_dir(spark, "logs_topic")
+    target = topic or run_dir(spark, "logs_topic")
     write_json(records, target, mode="append")
     return read_json(spark, target, schema=records.schema)
 
 
+def log_export_paged_publish(spark, tables_dir, topic: str | None = None, page_size: int = 1000):
+    """Publish all logs by id to ``topic``, page by page, with dates only; a stopped export goes on after its last page.
+
+    Returns what is on the topic: page, rec_key (the row's index in the export) and value."""
+    topic = topic or run_dir(spark, "logs_paged_topic")
+    publish_pages(_numbered(spark, tables_dir), [F.col("row").cast("string").alias("rec_key"), L.json_line().alias("value")], topic, page_size)
+    published = read_stored(spark, topic)
+    return spark.createDataFrame([], "page long, rec_key string, value string") if published is None else published.drop("row")
+
+
+def log_store_merge(spark, tables_dir, target: str | None = None, quarantine: str | None = None):
+    """One log store from the log table and the tab-separated exports, partitioned by day in ``target``.
+
+    Rejected lines go to ``quarantine`` with their reason. Both folders hold stored tables, which this job replaces."""
+    logs, rejects = L.load_tsv_logs(read_table(spark, tables_dir, "log_lines"), store=run_dir(spark, "logs_merged_lines"))
+    replace_rows(rejects, quarantine or run_dir(spark, "logs_quarantine"))
+    return replace_rows(L.merge_logs(_logs(spark, tables_dir), logs), target or run_dir(spark, "log_store"), partition_by=["day"])
+
+
 def log_parquet_json_roundtrip(spark, tables_dir):
     """First 10 rows by id to one Parquet file, first 20 to JSON lines; the JSON is read back."""
     first = _logs(spark, tables_dir).orderBy("id").limit(20).cache()
@@ -292,3 +326,16 @@ CLIENT_SESSIONS_SQL = REQUESTS_SQL + """
 SELECT ip, min(ts) AS started, max(ts) AS ended, count(*) AS requests, count(*) FILTER (WHERE level = 'error') AS errors
 FROM sessions GROUP BY ip, session
 """
+LOG_EXPORT_PAGED_PUBLISH_SQL = """
+SELECT (row - 1) // 1000 AS page, CAST(row - 1 AS VARCHAR) AS rec_key, line AS value FROM (""" + LOG_EXPORT_JSONL_SQL + ")"
+_DAY = r"""CASE WHEN regexp_full_match(substr(times, 1, 10), '\d{4}-\d{2}-\d{2}')
+     THEN CAST(try_strptime(substr(times, 1, 10), '%Y-%m-%d') AS DATE) END"""
+LOG_STORE_MERGE_SQL = _TSV_PARSED + f"""
+, lines AS (
+  SELECT id, f[2] AS type, f[3] AS level, f[4] AS ip, f[5] AS url, f[6] AS times, 'file' AS source
+  FROM c WHERE reason IS NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1
+), stored AS (
+  SELECT DISTINCT ON (id) id, type, level, ip, url, times, 'table' AS source FROM weblogs
+), merged AS (SELECT * FROM stored UNION ALL SELECT * FROM lines ANTI JOIN stored USING (id))
+SELECT *, {_DAY} AS day FROM merged
+"""

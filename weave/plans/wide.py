@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from weave.operators import messages as M
 from weave.operators import wide as W
 from weave.session import run_dir
-from weave.sources.files import write_parquet
+from weave.sources.sinks import CellSink, write_through
+from weave.sources.stored import read_stored, replace_rows
 from weave.sources.tables import read_table
 from weave.sources.versions import last_version, write_version
 
@@ -16,19 +17,17 @@ def _current(spark, tables_dir):
     return W.current_cells(read_table(spark, tables_dir, "wide_cells"))
 
 
-def _write_version(spark, df, job):
-    """Write a new version of a cell table to its own folder and read it back."""
-    target = run_dir(spark, job)
-    write_parquet(df, target)
-    return spark.read.parquet(target), target
+def _stored(spark, tables_dir, target):
+    """The cells of the stored table ``target``; a new one starts with the current cells of ``wide_cells``."""
+    cells = read_stored(spark, target) if target else None
+    return _current(spark, tables_dir) if cells is None else cells
 
 
 def wide_version_prune(spark, tables_dir):
     """The cell table with at most the declared number of versions per cell, as a new version."""
     cells = read_table(spark, tables_dir, "wide_cells")
     pruned = W.prune_versions(cells, read_table(spark, tables_dir, "column_families"))
-    out, _ = _write_version(spark, pruned, "wide_pruned")
-    return out
+    return replace_rows(pruned, run_dir(spark, "wide_pruned"))
 
 
 def wide_current_cells(spark, tables_dir):
@@ -51,10 +50,11 @@ def wide_get(spark, tables_dir):
     return W.get_rows(_current(spark, tables_dir), requests)
 
 
-def wide_put(spark, tables_dir):
+def wide_put(spark, tables_dir, target: str | None = None):
+    """Apply the cell writes to the stored table ``target``, which holds the result afterwards."""
     puts = read_table(spark, tables_dir, "cell_puts")
     families = read_table(spark, tables_dir, "column_families")
-    out, _ = _write_version(spark, W.put(_current(spark, tables_dir), puts, families), "wide_put")
+    out = replace_rows(W.put(_stored(spark, tables_dir, target), puts, families), target or run_dir(spark, "wide_put"))
     W.put_counts(puts, families).show()
     return out
 
@@ -63,23 +63,34 @@ def wide_put_counts(spark, tables_dir):
     return W.put_counts(read_table(spark, tables_dir, "cell_puts"), read_table(spark, tables_dir, "column_families"))
 
 
-def wide_delete(spark, tables_dir):
+def wide_delete(spark, tables_dir, target: str | None = None):
+    """Delete the requested rows from the stored table ``target``, which holds the result afterwards."""
     requests = read_table(spark, tables_dir, "row_requests").filter(F.col("op") == "delete")
-    out, _ = _write_version(spark, W.delete_rows(_current(spark, tables_dir), requests), "wide_delete")
-    return out
+    return replace_rows(W.delete_rows(_stored(spark, tables_dir, target), requests), target or run_dir(spark, "wide_delete"))
 
 
-def rows_to_cells(spark, tables_dir):
-    """Valid fragments as cells of table mgs, upserted into the wide tables; returns the cells."""
+def rows_to_cells(spark, tables_dir, target: str | None = None):
+    """Valid fragments as cells of table mgs, written into the stored table ``target``; returns the cells."""
     fragments, _ = M.decode_fragments(read_table(spark, tables_dir, "fragment_records"))
     rowkey = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    target = run_dir(spark, "fragment_cells")
-    W.rows_to_cells(fragments, "mgs", "info", rowkey, ["key", "value", "sort", "len"]).write.parquet(target)
-    cells = spark.read.parquet(target)
-    _write_version(spark, W.upsert_cells(_current(spark, tables_dir), cells), "wide_mgs_put")
+    written = run_dir(spark, "fragment_cells")
+    W.rows_to_cells(fragments, "mgs", "info", rowkey, ["key", "value", "sort", "len"]).write.parquet(written)
+    cells = spark.read.parquet(written)
+    replace_rows(W.upsert_cells(_stored(spark, tables_dir, target), cells), target or run_dir(spark, "wide_mgs_put"))
     return cells
 
 
+def wide_test_load(spark, tables_dir, target: str | None = None, open_sink=lambda: CellSink("test", "cf", "c1")):
+    """Write the lines of ``word_lines`` as cf:c1 into table test of the stored table ``target``, through a sink that is opened
+    once per partition. Returns table test afterwards: rowkey, c1."""
+    lines = read_table(spark, tables_dir, "word_lines").filter(F.col("value").isNotNull())
+    records = lines.select(F.concat(F.lit("row-"), F.col("line_id").cast("string")).alias("rowkey"), F.col("value").alias("c1"))
+    written = run_dir(spark, "wide_test_cells")
+    write_through(records, open_sink, "tbl string, rowkey string, family string, qualifier string, value string").write.parquet(written)
+    merged = W.upsert_cells(_stored(spark, tables_dir, target), spark.read.parquet(written))
+    return W.select_column(replace_rows(merged, target or run_dir(spark, "wide_test")), "test", "cf", "c1", "c1")
+
+
 def wide_fragment_merge(spark, tables_dir):
     return W.merge_stored_fragments(_current(spark, tables_dir), "mgs")
 
@@ -197,3 +208,8 @@ r AS (
 )
 SELECT tbl, rowkey, family, qualifier, value, version FROM r WHERE keep IS NULL OR rn <= keep
 """
+WIDE_TEST_LOAD_SQL = CURRENT_SQL + """
+, old AS (SELECT rowkey, max(CASE WHEN family = 'cf' AND qualifier = 'c1' THEN value END) AS c1 FROM cur WHERE tbl = 'test' GROUP BY rowkey),
+new AS (SELECT 'row-' || line_id AS rowkey, value AS c1 FROM word_lines WHERE value IS NOT NULL)
+SELECT * FROM new UNION ALL SELECT * FROM old ANTI JOIN new USING (rowkey)
+"""

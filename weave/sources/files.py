@@ -1,4 +1,4 @@
-"""File readers and writers: text lines, TSV logs, JSON lines, Parquet, CRLF text exports."""
+"""File readers and writers: text lines, JSON lines, Parquet."""
 
 from __future__ import annotations
 
@@ -39,11 +39,3 @@ def store_by(df: DataFrame, column: str, path: str) -> DataFrame:
     """
     df.write.partitionBy(column).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def write_lines(df: DataFrame, column: str, path: str, line_sep: str = "\r\n", mode: str = "errorifexists") -> None:
-    """Write one text line per row from ``column``, ending each with ``line_sep``.
-
-    Row order is kept within and across part files when ``df`` is range-partitioned and sorted.
-    """
-    df.select(F.col(column).alias("value")).write.mode(mode).option("lineSep", line_sep).text(path)
