@@ -326,6 +326,13 @@ def test_url_templates_keep_frequent_sections_apart(spark):
         ("<i HIDDEN=''>n</i><i title='x' style=\"color:red; Display : none\">n</i><i style=visibility:hidden>n</i>x", "x"),
         ("<head><title>t</title><p>text", "text"), ("<html><head><meta charset=x>\n<title>t</title>\ntext", "text"),
         ("<head><noscript><p>n</p></noscript><style>s</style></head><body>x", "x"),
+        ("<p><a href=x title=Bob's>Bob's page</a> and more <a title=\"a > b\">x</a>", "Bob's page and more x"),
+        ("<p>a<noscript><p>Enable JS</p></noscript>b", "ab"), ("<p>a<template><p>t</p></template>b<object><div>o</p></div></object>c", "abc"),
+        ("<ul><li>a<template><li>t</template>b<li>c</ul>", "- ab\n- c"), ("<ul><li hidden>n<li>x</ul>", "- x"),
+        ("<div style='visibility:hidden'>n<b style='visibility:visible'>x<i>y</i></b>n</div>z", "xy\nz"),
+        ("<table><tr><td colspan=2>A title over both<td>c<tr><td rowspan='2'>1<td>2<td>3<tr><td>5<td>6</table>",
+         "A title over both  c\n1  2  3\n   5  6"),
+        ("<table><tr><td colspan=2>ab<td>c<tr><td>long<td>cell<td>x</table>", "ab          c\nlong  cell  x"),
         ("<p>a<svg width='1'/>b<svg><title/><path d='M0'/></svg>c<svg>n</svg>d", "abcd"),
     ],
 )

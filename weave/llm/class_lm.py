@@ -33,7 +33,7 @@ from weave.session import run_dir, ship_package
 
 # The end token: no word holds a space.
 END = b" "
-DISTINCT = 400_000
+DISTINCT = 150_000
 
 
 @dataclass(frozen=True)
@@ -77,42 +77,29 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def summed(values: DataFrame, numbers: Callable[[str | bytes | None], np.ndarray], rows: int, width: int) -> np.ndarray:
     """How often each number below ``rows`` * ``width`` occurs in ``numbers(value)`` over the only column.
 
-    Each task sends one packed row of counts per ``row``; rows are added up on the executors as they arrive.
+    Only numbers that occur are counted and sent, so a task holds one stretch of numbers and no table.
     """
 
-    def packed(table: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array([r.tobytes() for r in table], pa.binary())], ["row", "counts"])
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        numbers_found, times = np.unique(np.concatenate(found).astype(np.int32), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(numbers_found), pa.array(times)], ["number", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(rows * width, dtype=np.int64)
+        found, size = [], 0
         for batch in batches:
-            found, size = [], 0
             for value in batch.column(0):
-                found.append(numbers(value.as_py()))
+                found.append(numbers(value.as_py()).astype(np.int32))
                 size += len(found[-1])
-                if size > 1_000_000:
-                    table += np.bincount(np.concatenate(found), minlength=len(table))
+                if size > 2_000_000:
+                    yield packed(found)
                     found, size = [], 0
-            if found:
-                table += np.bincount(np.concatenate(found), minlength=len(table))
-        table = table.reshape(rows, width)
-        used = np.flatnonzero(table.any(axis=1))
-        for at in range(0, len(used), 64):
-            yield packed(table[used[at : at + 64]], used[at : at + 64])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row, counts in zip(batch["row"].to_pylist(), batch["counts"].to_pylist()):
-                sums[row] = sums.get(row, 0) + np.frombuffer(counts, dtype=np.int64)
-        if sums:
-            yield packed(np.stack(list(sums.values())), np.array(list(sums), dtype=np.int32))
-
-    kind = "row int, counts binary"
-    total = np.zeros((rows, width), dtype=np.int64)
-    for row, counts in values.mapInArrow(count, kind).repartition("row").mapInArrow(add, kind).toLocalIterator():
-        total[row] = np.frombuffer(counts, dtype=np.int64)
-    return total
+        if found:
+            yield packed(found)
+
+    total = np.zeros(rows * width, dtype=np.int64)
+    sums = values.mapInArrow(count, "number int, times long").groupBy("number").agg(F.sum("times").alias("times")).toPandas()
+    total[sums["number"].to_numpy()] = sums["times"].to_numpy()
+    return total.reshape(rows, width)
 
 
 def exchange_classes(pairs: np.ndarray, classes: int, rounds: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from weave.session import ship_package
 
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*+)>""",
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""",
     re.S | re.X,
 )
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
@@ -29,13 +29,16 @@ MAY_HIDE = re.compile("hidden|style", re.I)
 STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
 # A slash at the end closes the element, unless it belongs to a value without quotes.
 IN_VALUE = re.compile(r"""=\s*[^\s"']*/$""")
-RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
+RAW = {"script", "style", "noscript", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
 UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "object", "svg", "datalist"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
 # All other start tags, and text, end an open head.
 IN_HEAD = {"head", "base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 FOREIGN = {"svg", "math"}
+# Nothing inside these ends an element around them.
+SCOPES = {"template", "object"}
+SPAN = re.compile(r"""\b(colspan|rowspan)\s*=\s*["']?\s*(\d{1,5})""", re.I)
 BLOCKS = SPACED | {
     "address", "article", "aside", "body", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer", "form", "header",
     "hr", "html", "legend", "li", "main", "nav", "option", "section", "summary", "tr",
@@ -50,15 +53,16 @@ ENDS = {
 COLUMN = 40
 
 
-def is_hidden(attributes: str) -> bool:
-    """Whether the attribute ``hidden`` or the inline style hides the element."""
+def styling(attributes: str) -> tuple[bool, bool | None]:
+    """Whether the attribute ``hidden`` or the inline style removes the element, and the visibility that the style sets, if any."""
     if not MAY_HIDE.search(attributes):
-        return False
+        return False, None
     values: dict[str, str] = {}
     for name, *value in ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), "".join(value))
     style = {name.lower(): value.lower() for name, value in STYLE.findall(html.unescape(values.get("style", "")))}
-    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+    visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility", ""))
+    return "hidden" in values or style.get("display") == "none", visible
 
 
 class Flow:
@@ -95,17 +99,45 @@ class Flow:
         return self.lines
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """The rows of a table; each cell is a list of lines."""
-    widths = [0] * max(map(len, rows), default=0)
+def placed(rows: list[list[tuple]]) -> list[dict[int, tuple[list[str], int]]]:
+    """Per row of a table the lines and width of its cells by column, from (lines, columns, rows) for each cell."""
+    out, taken = [], {}  # taken: for how many more rows a cell from above fills a column
     for row in rows:
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *[min(len(x), COLUMN) for x in cell], 0)
-    lines = []
-    for row in rows:
-        for at in range(max(map(len, row), default=0)):
-            lines.append("  ".join((cell[at] if at < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip())
-    return lines
+        line, at = {}, 0
+        held = {c for c, n in taken.items() if n > 0}
+        taken = {c: n - 1 for c, n in taken.items() if n > 1}
+        for lines, across, down in row:
+            while at in held:
+                at += 1
+            line[at] = (lines, across)
+            if down > 1:
+                taken |= dict.fromkeys(range(at, at + across), down - 1)
+            at += across
+        out.append(line)
+    return out
+
+
+def aligned(rows: list[list[tuple]]) -> list[str]:
+    """The lines of a table whose cells are (lines, columns, rows). A cell over several columns doesn't widen them."""
+    table = placed(rows)
+    widths = [0] * max((at + across for row in table for at, (_, across) in row.items()), default=0)
+    for row in table:
+        for at, (cell, across) in row.items():
+            if across == 1:
+                widths[at] = max(widths[at], *[min(len(x), COLUMN) for x in cell], 0)
+    starts = [0]
+    for width in widths:
+        starts.append(starts[-1] + width + 2)
+    out = []
+    for row in table:
+        for k in range(max((len(cell) for cell, _ in row.values()), default=0)):
+            line = ""
+            for at, (cell, _) in row.items():
+                # A cell that is longer than its column moves the next ones on.
+                line = line.ljust(starts[at]) if len(line) + 2 <= starts[at] or not line else line + "  "
+                line += cell[k] if k < len(cell) else ""
+            out.append(line.rstrip())
+    return out
 
 
 class Page:
@@ -113,9 +145,11 @@ class Page:
 
     def __init__(self) -> None:
         self.open: list[str] = []
+        self.visible: list[bool] = []
+        self.spans: list[tuple[int, int]] = []
         self.lists: list[int | None] = []
         self.flows = [Flow()]
-        self.tables: list[list[list[list[str]]]] = []
+        self.tables: list[list[list[tuple]]] = []
         self.unseen_from: int | None = None
 
     def closes_itself(self, name: str, rest: str) -> bool:
@@ -132,17 +166,19 @@ class Page:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at] in ended:
                 self.close(at)
-            elif self.open[at] in barriers:
+            elif self.open[at] in barriers or self.open[at] in SCOPES:
                 break
-        unseen = name in UNSEEN or is_hidden(rest)
+        removed, visible = styling(rest)
+        unseen = name in UNSEEN or removed
         if self.unseen_from is None and not unseen:
-            self.show(name)
+            self.show(name, rest)
         if name not in VOID:
             if unseen and self.unseen_from is None:
                 self.unseen_from = len(self.open)
             self.open.append(name)
+            self.visible.append(visible if visible is not None else not self.visible or self.visible[-1])
 
-    def show(self, name: str) -> None:
+    def show(self, name: str, rest: str) -> None:
         flow = self.flows[-1]
         if name == "br":
             flow.end_line(force=not "".join(flow.line).strip() and not flow.gap)
@@ -165,12 +201,16 @@ class Page:
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.flows.append(Flow())
+            spans = {k.lower(): max(1, int(n)) for k, n in SPAN.findall(rest)}
+            self.spans.append((min(spans.get("colspan", 1), 1000), spans.get("rowspan", 1)))
 
     def end(self, name: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at] == name:
                 self.close(at)
                 break
+            if self.open[at] in SCOPES:
+                break
             if self.open[at] in ("td", "th") and name not in ("tr", "table", "tbody", "thead", "tfoot", "body", "html"):
                 break
 
@@ -178,12 +218,13 @@ class Page:
         """Close the element at place ``at`` and all within it."""
         while len(self.open) > at:
             name = self.open.pop()
+            self.visible.pop()
             if self.unseen_from is not None:
                 if len(self.open) == self.unseen_from:
                     self.unseen_from = None
                 continue
             if name in ("td", "th") and self.tables and len(self.flows) > 1:
-                self.tables[-1][-1].append(self.flows.pop().result() or [""])
+                self.tables[-1][-1].append((self.flows.pop().result() or [""], *self.spans.pop()))
             flow = self.flows[-1]
             if name == "table" and self.tables:
                 for line in aligned(self.tables.pop()):
@@ -198,7 +239,7 @@ class Page:
     def text(self, text: str) -> None:
         if self.open and self.open[-1] == "head" and text.strip(" \t\n\f\r"):
             self.close(len(self.open) - 1)
-        if self.unseen_from is None and text:
+        if self.unseen_from is None and text and (not self.visible or self.visible[-1]):
             self.flows[-1].text(html.unescape(text), exact="pre" in self.open)
 
 
