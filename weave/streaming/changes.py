@@ -55,14 +55,13 @@ def run_subscription(
     trigger: str | None = None,
     state_partitions: int | None = None,
 ):
-    """Deliver changed cells of replicated families with ``seq > since`` to ``out/cells``, one row
-    per (seq, pos). The subscription's position is its checkpoint ``out/subscriptions/<name>``: a
+    """Deliver changed cells of replicated families with ``seq > since`` to ``out/cells``. A redelivered cell is written
+    again and dropped by ``read_cells``, so the stream needs no state. The subscription's position is its checkpoint ``out/subscriptions/<name>``: a
     restart resumes after the last delivered micro-batch."""
     session = stream_session(spark, state_partitions)
     replicated = declared(families, replicated_only=True).cache()
     changes = open_stream(session, source, ROW_CHANGE).filter(F.col("seq") > since)
-    # Only cells that are delivered take up state.
-    changes = changes.join(replicated, ["tbl", "family"], "left_semi").dropDuplicates(["seq", "pos"])
+    changes = changes.join(replicated, ["tbl", "family"], "left_semi")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{out}/cells/batch_id={batch_id}")
@@ -71,8 +70,9 @@ def run_subscription(
 
 
 def read_cells(spark: SparkSession, out: str) -> DataFrame:
+    """The cells delivered so far, one row per (seq, pos): copies repeat a row exactly."""
     schema = (
         "seq long, tbl string, rowkey string, pos int, family string, qualifier string, value string, "
         "change_ts timestamp"
     )
-    return read_sink(spark, f"{out}/cells", schema).drop("batch_id")
+    return read_sink(spark, f"{out}/cells", schema).drop("batch_id").distinct()
