@@ -36,7 +36,7 @@ from weave.llm.text import words
 from weave.session import run_dir, ship_package
 
 # Tokens that a task works on at once.
-PORTION = 1_000_000
+PORTION = 400_000
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,7 @@ def summed(values: DataFrame, numbers: Callable[[pa.Array], np.ndarray], *shape:
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["number", "times"])
 
     total = np.zeros(int(np.prod(shape)), dtype=np.int64)
-    sums = values.mapInArrow(count, "number int, times long").groupBy("number").agg(F.sum("times").alias("times")).toPandas()
+    sums = values.mapInArrow(count, "number int, times long").groupBy("number").agg(F.sum("times").alias("times")).toArrow()
     total[sums["number"].to_numpy()] = sums["times"].to_numpy()
     return total.reshape(shape)
 
@@ -262,8 +262,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     word_counts(train).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
     total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
-    top = counts.orderBy(F.col("word") != END_HASH, F.desc("n"), "word").limit(settings.clustered).toPandas()
-    fixed, clustered = pd.Index(top["word"].to_numpy(np.int64)), len(top)
+    top = counts.orderBy(F.col("word") != END_HASH, F.desc("n"), "word").limit(settings.clustered).toArrow()
+    fixed, clustered = pd.Index(top["word"].to_numpy()), len(top)
 
     def pair_numbers(tokens: pa.Array) -> np.ndarray:
         # The end token is word 0. It ends every text, so it also stands before the next one.
@@ -275,22 +275,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     class_of = exchange_classes(pairs, classes, settings.rounds, rest=True)
     member = np.eye(classes + 1)[class_of]
     between = member.T @ pairs @ member
-    del pairs
-    top_words = spark.createDataFrame(top.assign(**{"class": class_of[:-1]}), "word bigint, n bigint, class int")
+    top_words = spark.createDataFrame(list(zip(top["word"].to_pylist(), top["n"].to_pylist(), class_of[:-1].tolist())), "word bigint, n bigint, class int")
     known = fixed
     for k in range(settings.placings):
         placed_words(train, known, class_of, fixed, between).unionByName(top_words).write.parquet(f"{work}/words-{k}")
         vocabulary = spark.read.parquet(f"{work}/words-{k}")
-        head = vocabulary.orderBy(F.col("word") != END_HASH, F.desc("n"), "word").limit(settings.head).toPandas()
-        known = pd.Index(head["word"].to_numpy(np.int64))
-        class_of = np.r_[head["class"].to_numpy(np.int64), classes]
+        head = vocabulary.orderBy(F.col("word") != END_HASH, F.desc("n"), "word").limit(settings.head).toArrow()
+        known = pd.Index(head["word"].to_numpy())
+        class_of = np.r_[head["class"].to_numpy(), classes]
     start = int(class_of[0])
     class_n = np.ones(classes + 1)
     for c, n in vocabulary.groupBy("class").agg(F.sum("n")).collect():
         class_n[c] = n
 
     # Texts look words up in this table; words outside it get the last entry.
-    head_n = head["n"].to_numpy(np.int64)
+    head_n = head["n"].to_numpy()
     within = np.log10(head_n / class_n[class_of[:-1]])
     base = np.log10((head_n + 1) / (total + distinct + 1))
     table = spark.sparkContext.broadcast((known, class_of.astype(np.uint8), np.r_[within, 0.0], np.r_[base, 0.0]))
