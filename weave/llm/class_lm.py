@@ -22,6 +22,7 @@ null text counts as empty: it has the end token alone. With no training text at
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +30,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weave.llm.text import words
@@ -37,6 +38,7 @@ from weave.session import run_dir, ship_package
 
 # Tokens that a task works on at once.
 PORTION = 400_000
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,17 @@ class Settings:
     prior: float = 20.0
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Let tasks hand their Python workers few texts at once, as hashed texts are long; then restore the setting."""
+    before = spark.conf.get(BATCH)
+    spark.conf.set(BATCH, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH, before)
+
+
 def hashes(tokens: list[bytes]) -> np.ndarray:
     return pd.util.hash_array(np.array(tokens, dtype=object), categorize=False).view(np.int64)
 
@@ -246,13 +259,7 @@ def with_unseen(sequence: np.ndarray, new: float) -> np.ndarray:
     return np.concatenate([seen, np.full_like(sequence[..., -1:], np.log10(new))], axis=2)
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", settings: Settings = Settings()) -> DataFrame:
-    """Train on the rows where ``held_out`` is false and score every row.
-
-    Returns ``id_col``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (log10 probability under single-word counts plus one), ``score`` (under the model) and
-    ``perplexity``.
-    """
+def scored(docs: DataFrame, held_out: Column, id_col: str, text_col: str, settings: Settings) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     work, classes = run_dir(spark, "class-lm"), settings.classes
@@ -383,3 +390,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         F.lit(int(total)).cast("bigint").alias("train_tokens"), "base_score", "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
+
+
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", settings: Settings = Settings()) -> DataFrame:
+    """Train on the rows where ``held_out`` is false and score every row.
+
+    Returns ``id_col``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
+    ``base_score`` (log10 probability under single-word counts plus one), ``score`` (under the model) and
+    ``perplexity``.
+    """
+    with small_batches(docs.sparkSession):
+        return scored(docs, held_out, id_col, text_col, settings)
