@@ -23,7 +23,7 @@ from weave.llm.packing import pack_documents
 from weave.llm.quality import keep_good, score_quality
 from weave.llm.simhash import drop_near_duplicates, near_duplicates
 from weave.llm.toxicity import drop_toxic, score_toxicity
-from weave.llm.url_filter import judge_urls
+from weave.llm.url_filter import judge_urls, merged_siblings
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 MULTI = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -313,6 +313,24 @@ def test_url_templates_keep_frequent_sections_apart(spark):
     assert {(r.path.split("/")[3], r.verdict) for r in free if r.host == "mix.io"} == {("hot", "block"), ("cold", "allow")}
 
 
+def test_url_templates_follow_paths_to_their_end(spark):
+    # Made-up site whose sections part in the fifth segment; one path is far longer than all others.
+    urls = [f"http://deep.io/a/b/c/d/{s}/{i}/x" for s in ("hot", "cold") for i in range(10, 41)] + ["http://deep.io/a" + "/b" * 3000]
+    rules = {f"deep.io/a/b/c/d/{s}/{i}": v for s, v in [("hot", "block"), ("cold", "allow")] for i in (1, 2)}
+    judged = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).filter("rule is null").collect()
+    assert {(r.template, r.verdict) for r in judged if len(r.path) < 99} == {("/a/b/c/d/hot/*/x", "block"), ("/a/b/c/d/cold/*/x", "allow")}
+    assert [(r.template, r.verdict) for r in judged if len(r.path) > 99] == [("/a/b" + "/*" * 2999, "allow")]
+
+
+def test_sibling_templates_merge_by_label_counts(spark):
+    counts = {"/a": (1000, 390), "/b": (1000, 410), "/c": (1000, 900), "/d": (2, 1), "/e": (0, 0), "/f": (0, 0), "/g": (1000, 0)}
+    nodes = spark.createDataFrame([("x.io", k, "", *v) for k, v in counts.items()], "host string, node string, parent string, n bigint, bad bigint")
+    groups = {}
+    for r in merged_siblings(nodes).collect():
+        groups.setdefault(r.merged, set()).add(r.node)
+    assert sorted(map(sorted, groups.values())) == [["/a", "/b", "/d"], ["/c"], ["/e", "/f"], ["/g"]]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -1,8 +1,9 @@
 """URL filtering by host rules and, where no rule fits, by a tree of path templates.
 
 Per host, path segments that vary become ``*``: those with digits, and those that are rare at their place.
-Frequent segments stay branches of their own, however many rare ones stand beside them. URLs that a rule
-decides serve as labels. Sibling templates whose smoothed shares of blocked labels are close are merged.
+Frequent segments stay branches of their own, however many rare ones stand beside them. Paths of any depth are
+followed to their end. URLs that a rule decides serve as labels. Sibling templates are merged as long as their
+numbers of blocked and allowed labels don't differ by more than chance would explain.
 
 A path's own labels decide first. Beside them stands one label at the rate of the other paths of its merged
 template, where each labelled path has one vote, next to two neutral votes. So one large blocked section says
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from weave.llm.text import lower_ascii
 from weave.session import work_dir
 
-# Segments below this depth are part of their parent's template.
-DEPTH = 3
+# Rates further apart than this many standard errors are taken as different.
+DIFFERENT = 1.96
 
 
 def url_host(url: Column) -> Column:
@@ -48,27 +49,65 @@ def path_templates(urls: DataFrame, max_branches: int) -> DataFrame:
     """Per (host, shape): label counts and ``node``, the shape with rare segments generalised.
 
     A segment is rare when one URL alone has it, or less than one in ``max_branches`` of the URLs at its place.
+    Each step follows every path over all segments that the paths at its place share, and over the one after
+    them. So the number of steps is how often paths part, not how long they are.
     """
     shapes = urls.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("rule").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked")
     )
     parts = F.filter(F.split("shape", "/"), lambda s: s != "")
-    tree = shapes.withColumn("parts", parts).withColumn("node", F.lit(""))
-    for depth in range(1, DEPTH + 1):
-        tree = tree.withColumn("part", F.get("parts", F.lit(depth - 1)))
-        branches = tree.filter("part is not null").groupBy("host", "node", "part").agg(F.sum("pages").alias("n"))
-        places = branches.groupBy("host", "node").agg(F.sum("n").alias("total"))
+    # Later steps read this small table several times; without the checkpoint each would count the URLs again.
+    work_dir(urls.sparkSession)
+    tree = shapes.withColumn("rest", parts).withColumn("node", F.lit("")).checkpoint()
+    while not (going := tree.filter(F.size("rest") > 0)).isEmpty():
+        # What the first and the last path in order share, all paths between them share too.
+        same = F.zip_with(F.min("rest"), F.max("rest"), lambda a, b: a.eqNullSafe(b))
+        places = going.groupBy("host", "node").agg(F.array_position(same, False).alias("parting"), F.sum("pages").alias("urls"))
+        shared = F.when(F.col("parting") == 0, F.size("rest")).otherwise(F.col("parting") - 1).cast("int")
+        known = F.transform(F.slice("rest", 1, shared), lambda s: F.when(F.col("urls") > 1, s).otherwise("*"))
+        going = going.join(places, ["host", "node"]).select(
+            "host", "shape", "pages", "labelled", "blocked",
+            F.concat("node", F.array_join(F.transform(known, lambda s: F.concat(F.lit("/"), s)), "")).alias("node"),
+            F.get("rest", shared).alias("part"), F.slice("rest", shared + 2, F.size("rest")).alias("rest"),
+        )
+        branches = going.filter("part is not null").groupBy("host", "node", "part").agg(F.sum("pages").alias("n"))
+        totals = branches.groupBy("host", "node").agg(F.sum("n").alias("total"))
         frequent = (
-            branches.join(places, ["host", "node"])
+            branches.join(totals, ["host", "node"])
             .filter((F.col("n") > 1) & (F.col("n") * max_branches >= F.col("total")))
             .select("host", "node", "part", F.lit(True).alias("frequent"))
         )
         step = F.when(F.col("part").isNull(), "").when(F.col("frequent"), F.concat(F.lit("/"), "part")).otherwise("/*")
-        tree = tree.join(frequent, ["host", "node", "part"], "left").withColumn("node", F.concat("node", step)).drop("part", "frequent")
-        # Later steps read this small table several times; without the checkpoint each would count the URLs again.
-        work_dir(urls.sparkSession)
-        tree = tree.checkpoint()
-    return tree.drop("parts", "pages")
+        going = going.join(frequent, ["host", "node", "part"], "left").withColumn("node", F.concat("node", step)).drop("part", "frequent")
+        tree = tree.filter(F.size("rest") == 0).unionByName(going).checkpoint()
+    return tree.drop("rest", "pages")
+
+
+def merged_siblings(nodes: DataFrame) -> DataFrame:
+    """``host``, ``node`` and ``merged``, a number that sibling templates with compatible label counts share.
+
+    ``nodes`` has host, node, parent, n (labels) and bad (blocked ones). Siblings join in the order of their rates
+    until one differs from all that joined before it. Those without labels have nothing to compare and join each
+    other. A parent has at most ``max_branches`` frequent branches and one for the rest, so its list is short.
+    """
+    rate = F.when(F.col("n") > 0, F.col("bad") / F.col("n")).otherwise(-1.0)
+    siblings = F.sort_array(F.collect_list(F.struct(rate.alias("rate"), "node", "n", "bad")))
+
+    def join(so_far: Column, s: Column) -> Column:
+        n, bad = so_far["n"], so_far["bad"]
+        pooled = (bad + s["bad"] + 1) / (n + s["n"] + 2)
+        before = F.greatest(n, F.lit(1))
+        error = F.sqrt(pooled * (1 - pooled) * (1 / before + 1 / F.greatest(s["n"], F.lit(1))))
+        apart = (s["n"] > 0) & ((n == 0) | (s["rate"] - bad / before > DIFFERENT * error))
+        merged = so_far["merged"] + apart.cast("int")
+        return F.struct(
+            (F.when(apart, 0).otherwise(n) + s["n"]).alias("n"), (F.when(apart, 0).otherwise(bad) + s["bad"]).alias("bad"),
+            merged.alias("merged"), F.concat(so_far["found"], F.array(F.struct(s["node"].alias("node"), merged.alias("merged")))).alias("found"),
+        )
+
+    start = F.expr("struct(0L as n, 0L as bad, 0 as merged, cast(array() as array<struct<node:string,merged:int>>) as found)")
+    groups = nodes.groupBy("host", "parent").agg(siblings.alias("siblings"))
+    return groups.select("host", F.inline(F.aggregate("siblings", start, join)["found"]))
 
 
 def template_verdicts(templates: DataFrame, purity: float) -> DataFrame:
@@ -78,11 +117,10 @@ def template_verdicts(templates: DataFrame, purity: float) -> DataFrame:
     nodes = templates.groupBy("host", "node").agg(
         F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"), F.sum(voted).alias("voters"), F.sum(share).alias("votes")
     )
-    # Merged siblings differ by less than a tenth.
-    alike = F.floor((F.col("bad") + 1) / (F.col("n") + 2) * 10)
-    nodes = nodes.withColumn("parent", F.regexp_extract("node", r"^(.*)/", 1)).withColumn("alike", alike)
-    merged = nodes.groupBy("host", "parent", "alike").agg(F.sum("voters").alias("voters"), F.sum("votes").alias("votes"))
-    votes = nodes.select("host", "node", "parent", "alike").join(merged, ["host", "parent", "alike"])
+    nodes = nodes.withColumn("parent", F.regexp_extract("node", r"^(.*)/", 1))
+    nodes = nodes.join(merged_siblings(nodes), ["host", "node"])
+    merged = nodes.groupBy("host", "parent", "merged").agg(F.sum("voters").alias("voters"), F.sum("votes").alias("votes"))
+    votes = nodes.select("host", "node", "parent", "merged").join(merged, ["host", "parent", "merged"])
     others = (F.col("votes") - share + 1) / (F.col("voters") - voted + 2)
     rate = (F.col("blocked") + others) / (F.col("labelled") + 1)
     return templates.join(votes, ["host", "node"]).select("host", "shape", "node", (rate >= purity).alias("rejected"))
