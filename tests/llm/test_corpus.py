@@ -152,7 +152,7 @@ def test_packing_covers_every_id_once(spark, odd, documents, pool):
     docs = documents.select("doc_id", "text").filter("doc_id >= 10").unionByName(odd.select("doc_id", "text").filter("doc_id != 3"))
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     pieces, sequences = {}, {}
-    for r in pack_documents(docs, RANKS, most_waiting=pool).collect():
+    for r in pack_documents(docs, RANKS, most_waiting=pool, with_ids=True).collect():
         pieces.setdefault(r.doc_id, []).append(r)
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert pieces.keys() == texts.keys()
@@ -160,6 +160,7 @@ def test_packing_covers_every_id_once(spark, odd, documents, pool):
         ids, at = np.array([*library.encode(text, add_special_tokens=False).ids, 1], dtype="<u4"), 0
         for r in sorted(pieces[doc], key=lambda r: r.start):
             assert (r.start, r.doc_tokens) == (at, len(ids)) and r.ids_crc32 == zlib.crc32(ids[at : at + r.length].tobytes())
+            assert r.ids == ids[at : at + r.length].tolist()
             at += r.length
         assert at == len(ids)
     for parts in sequences.values():
@@ -177,7 +178,7 @@ def test_packing_many_copies_leaves_no_padding(length):
         packer.add(doc, np.full(length, doc, dtype="<u4"))
     packer.finish()
     sizes, covered = {}, {}
-    for doc, start, n, _, _, sequence, _ in packer.rows:
+    for doc, start, n, _, _, sequence, *_ in packer.rows:
         sizes[sequence] = sizes.get(sequence, 0) + n
         covered.setdefault(doc, []).append((start, n))
     assert sum(size != 2048 for size in sizes.values()) <= 11 and all(size.bit_count() == 1 for size in sizes.values())
@@ -276,6 +277,27 @@ def test_nearest_recall_and_odd_vectors(spark, monkeypatch):
     few = vectors.filter("vec_id < 5 or vec_id >= 2000")
     assert [r.vec_id for r in nearest(few, F.col("vec_id") == 0).orderBy("rank").collect()] == (np.argsort(-(x[1:5] @ x[0])) + 1).tolist()
     assert nearest(vectors.limit(0), F.lit(True)).count() == 0
+    # A vector of another size than most takes no part, even if it has the smallest id.
+    stray = vectors.filter("vec_id < 5").unionByName(spark.createDataFrame([(-20, [1.0, 2.0])], vectors.schema))
+    assert nearest(stray, F.col("vec_id") % 20 == 0).count() == 4
+
+
+@pytest.mark.parametrize("size", [64, 384, 768])
+@pytest.mark.parametrize("clusters", [0, 100])
+def test_fitted_hashing_finds_neighbours_outside_its_sample(size, clusters):
+    rng = np.random.default_rng(size)
+    x = rng.normal(size=(6000, size))
+    if clusters:
+        x = rng.normal(size=(clusters, size))[rng.integers(0, clusters, len(x))] + x / 2
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[3] *= 10
+    longest = np.where(np.arange(len(x)) == 3, 10.0, 1.0)
+    hashing = neighbours.fitted(x[:3000], longest[:3000], 20, 10**9)
+    asks = x[-100:]
+    met = hashing.turns(neighbours.lifted(asks), neighbours.lifted(x[:-100], longest[:-100])) < hashing.probes
+    near = np.argsort(-(asks @ x[:-100].T), axis=1)[:, :20]
+    assert np.take_along_axis(met, near, axis=1).mean() >= 0.9
+    assert not clusters or met.mean() < 0.7
 
 
 def test_url_rules_and_templates(spark):

@@ -93,7 +93,7 @@ class Packer:
         """Write one sequence that holds ``pieces`` in order."""
         offset = 0
         for doc, start, ids, doc_tokens in pieces:
-            self.rows.append((doc, start, len(ids), zlib.crc32(ids.tobytes()), doc_tokens, self.sequence, offset))
+            self.rows.append((doc, start, len(ids), zlib.crc32(ids.tobytes()), doc_tokens, self.sequence, offset, ids))
             offset += len(ids)
         self.sequence += 1
 
@@ -156,9 +156,11 @@ class Packer:
 
 def pack_documents(
     docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", window: int = 2048, most_waiting: int = POOL,
+    with_ids: bool = False,
 ) -> DataFrame:
     """One row per piece of a document: ``id_col``, ``start`` (ids before it in its document), ``length``,
-    ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id``, ``offset``.
+    ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id``, ``offset``,
+    and with ``with_ids`` the piece's ``ids`` themselves. A sequence is the ids of its pieces in the order of ``offset``.
 
     ``rank_file`` is read here and sent to the executors; it holds the fixed vocabulary. Each task keeps fewer than
     ``most_waiting`` pieces in its pool.
@@ -176,12 +178,15 @@ def pack_documents(
         id_type = None
 
         def ready() -> pa.RecordBatch:
-            columns = list(zip(*packer.rows)) or [()] * 7
+            *columns, pieces = list(zip(*packer.rows)) or [()] * 8
             packer.rows = []
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], id_type), *[pa.array(c, pa.int64()) for c in columns[1:]]],
-                ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
-            )
+            arrays = [pa.array(columns[0], id_type), *[pa.array(c, pa.int64()) for c in columns[1:]]]
+            names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+            if with_ids:
+                ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+                arrays.append(pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *pieces]).astype(np.int32)))
+                names.append("ids")
+            return pa.RecordBatch.from_arrays(arrays, names)
 
         for batch in batches:
             id_type = batch["id"].type
@@ -192,4 +197,5 @@ def pack_documents(
             packer.finish()
             yield ready()
 
-    return rows.mapInArrow(run, f"id {kind}, {COLUMNS}").withColumnRenamed("id", id_col)
+    columns = f"{COLUMNS}, ids array<int>" if with_ids else COLUMNS
+    return rows.mapInArrow(run, f"id {kind}, {columns}").withColumnRenamed("id", id_col)
