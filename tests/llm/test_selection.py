@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
-from weave.llm import divergence, queries
+from weave.llm import divergence, queries, setsketch
 from weave.llm.divergence import source_divergence
 from weave.llm.importance import cutoff_score, draw_documents, importance_ranks
 from weave.llm.setsketch import drop_near_duplicates, near_duplicates
@@ -129,6 +129,27 @@ def test_shingle_groups_equal_all_pairs(spark):
     assert {tuple(r) for r in near_duplicates(docs).collect()} == plain_groups(texts)
 
 
+def test_edited_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    # Made-up texts: one text and 300 copies of it, each with up to seven words of its own, so that most pairs have no link.
+    rng, base = random.Random(5), [f"w{k}" for k in range(150)]
+    texts = {0: " ".join(base)}
+    for i in range(1, 301):
+        words = list(base)
+        for at in rng.sample(range(150), i % 8):
+            words[at] = f"own{i}-{at}"
+        texts[i] = " ".join(words)
+    compared, likely_links = [], setsketch.likely_links
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return likely_links(pairs, *rest)
+
+    monkeypatch.setattr(setsketch, "likely_links", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == plain_groups(texts)
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_shingle_groups_of_odd_rows(spark, odd):
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(odd).collect())
     assert got == [

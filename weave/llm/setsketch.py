@@ -10,9 +10,11 @@ buckets: linked sets meet in one with a chance of more than 0.999995. For sets t
 which one is above, below or equal to the other give the likelihood of every similarity. Pairs for which a link
 is e^12 times less likely than the best explanation are left out; the others are confirmed on their full sets.
 
-Documents with equal sets are one node. A bucket's nodes are first compared with one of them, another one in every
-bucket, which joins most of a large group. Then only pairs whose groups are still apart are compared, so a group of
-copies never turns into all its pairs, and yet no meeting of two groups is left out.
+Documents with equal sets are one node. A bucket's nodes are first compared with two of them: one that differs from
+bucket to bucket, and the one that meets most others. This joins most of a large group. What is left are nodes that meet some of another group. Their shingles are put
+in one order, rare ones first. Two linked sets share so much that their first common shingle comes early in both, so
+only nodes for which it does are compared. Edited copies of one text each start with shingles of their own; those
+too far apart for a link are thus never paired, and yet no link is left out.
 
 A text of fewer words than a shingle is one shingle. A text without words, null included, has an empty set and is
 linked with nothing. Repeated rows share all their results, so each of them is kept or none. Rows without an id join groups
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weave.llm.components import connected_components
@@ -135,6 +137,44 @@ def confirmed_links(pairs: DataFrame, nodes: DataFrame, min_percent: int) -> Dat
     return _for_both(pairs, nodes, "members").mapInArrow(run, "u long, v long")
 
 
+def exploded_sets(sets: DataFrame) -> DataFrame:
+    """One row per ``node`` and ``shingle`` of its set, given in ``members``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                part = batch.slice(at, 100)
+                members = [np.frombuffer(m.as_py(), np.int64) for m in part["members"]]
+                nodes = np.repeat(part["node"].to_numpy(), [len(m) for m in members])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(members))], ["node", "shingle"])
+
+    return sets.select("node", "members").mapInArrow(run, "node long, shingle long")
+
+
+def early_shingles(shingles: DataFrame, nodes: DataFrame, min_percent: int) -> DataFrame:
+    """The shingles by which a set may first meet a linked one, when all sets are put in one order, rare shingles first.
+
+    Returns ``nodes`` (node, size, root) with ``shingle`` and ``left``, the number of members from there on."""
+    counted = shingles.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+    # Shingles of a single set come first of all. They meet nothing and only take up places.
+    met = counted.filter("n > 1").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("met"))
+    enough = F.ceil(F.col("size") * min_percent / 100).cast("int")  # any linked set shares at least as many
+    early = F.slice("met", F.lit(1), F.greatest(F.size("met") - enough + 1, F.lit(0)))
+    placed = met.join(nodes, "node").select(*nodes.columns, F.size("met").alias("places"), F.posexplode(early).alias("at", "m"))
+    return placed.select(*nodes.columns, F.col("m.shingle").alias("shingle"), (F.col("places") - F.col("at")).alias("left"))
+
+
+def early_meetings(early: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (u, v) of nodes with different roots that may be linked, given their ``early_shingles``.
+
+    Linked sets of a and b members share at least min_percent * (a + b) / (100 + min_percent) of them. None comes before the
+    first one that they share, so from there on both must have as many left."""
+    other = early.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "root", "left")])
+    room = F.least("left", "other_left") * (100 + min_percent) >= (F.col("size") + F.col("other_size")) * min_percent
+    met = early.join(other, "shingle").filter("node < other_node AND root != other_root").filter(room)
+    return met.select(F.col("node").alias("u"), F.col("other_node").alias("v"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, min_percent: int = 80
 ) -> DataFrame:
@@ -155,7 +195,9 @@ def near_duplicates(
     entries = nodes.select("node", "size", F.explode(F.array(*keys)).alias("bucket"))
     centre = F.min(F.struct(F.xxhash64("bucket", "node"), "node", "size"))
     centres = stored(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), centre.alias("centre")).filter("n > 1"), "centres")
-    shared = stored(entries.join(centres, "bucket").select("bucket", "node", "size", F.col("centre.node").alias("centre"), F.col("centre.size").alias("centre_size")), "shared")
+    shared = stored(entries.join(centres, "bucket").select("bucket", "node", "size", "n", "centre"), "shared")
+    meetings = shared.groupBy("node").agg(F.sum("n").alias("meetings"))
+    hubs = shared.join(meetings, "node").groupBy("bucket").agg(F.max(F.struct("meetings", "node", "size")).alias("hub"))
 
     def similar_size(a: str, b: str):
         return F.least(a, b) * 100 >= F.greatest(a, b) * min_percent
@@ -171,16 +213,19 @@ def near_duplicates(
     def pair(a: str, b: str):
         return F.least(a, b).alias("u"), F.greatest(a, b).alias("v")
 
-    links = confirm(shared.filter(F.col("node") != F.col("centre")).filter(similar_size("size", "centre_size")).select(*pair("node", "centre")), "first")
+    centred = [df.select("node", "size", F.col(f"{c}.node").alias("centre"), F.col(f"{c}.size").alias("centre_size"))
+               for df, c in ((shared, "centre"), (shared.join(hubs, "bucket"), "hub"))]
+    centred = centred[0].unionByName(centred[1]).filter(F.col("node") != F.col("centre")).filter(similar_size("size", "centre_size"))
+    links = confirm(centred.select(*pair("node", "centre")), "first")
     groups = stored(connected_components(links), "first-groups")
     apart = stored(
         shared.join(groups, "node", "left").select("bucket", "node", "size", F.coalesce("root", "node").alias("root")), "rest"
     )
     mixed = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("bucket")
-    apart = stored(apart.join(mixed, "bucket", "left_semi"), "apart")
-    other = apart.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "root")])
-    missed = apart.join(other, "bucket").filter("node < other_node AND root != other_root").filter(similar_size("size", "other_size"))
-    links = links.unionByName(confirm(missed.select(*pair("node", "other_node")), "second"))
+    apart = stored(apart.join(mixed, "bucket", "left_semi").select("node", "size", "root").distinct(), "apart")
+    sets = filled.select("node", "members").join(apart, "node", "left_semi").dropDuplicates(["node"])
+    missed = early_meetings(stored(early_shingles(exploded_sets(sets), apart, min_percent), "early"), min_percent)
+    links = links.unionByName(confirm(missed, "second"))
     groups = connected_components(links)
 
     least = nodes.join(groups, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
