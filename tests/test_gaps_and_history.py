@@ -49,6 +49,43 @@ def test_silence_of_exactly_the_gap_continues_a_session(spark):
     ]
 
 
+@pytest.fixture(scope="module")
+def odd_logs(spark):
+    # Made-up requests: copies, ids that come again with another page, level, client or time, missing values, and times on both sides of a stretch's end.
+    times = ["23:54:59", "23:55:00", "23:59:59", "23:59:59", "24:00:00", "23:05:00", "23:05:10", "23:05:21", "00:00:00"]
+    rows = [(i, "t", ["error", "info", None][i % 3], ip, f"u{i}", f"2026-03-02 {t}") for ip in ("a", "A", "") for i, t in enumerate(times)]
+    odd = [
+        (1, "t", "error", "a", None, "2026-03-02 23:54:59"), (1, "t", "error", "a", "v", "2026-03-02 23:54:59"), (1, "t", "info", "a", "v", "2026-03-02 23:54:59"),
+        (None, "t", "error", "a", "v", "2026-03-02 23:54:59"), (2, "t", "error", None, "v", "2026-03-02 23:54:59"), (3, "t", "error", "a", "v", None),
+        (4, "t", "error", "b", "v", "0001-01-01 00:00:00"), (4, "u", "error", "b", "v", "0001-01-01 00:00:00"), (5, "t", "error", "b", "v", "9999-12-31 23:59:59"),
+    ]
+    return spark.createDataFrame(rows * 2 + odd * 3, "id long, type string, level string, ip string, url string, times string").repartition(5)
+
+
+@pytest.mark.parametrize("gap", [0, 10, 299, 300, 1800, 86400])
+def test_sessions_hold_whatever_the_gap(odd_logs, gap):
+    requests = {}
+    for _, ip, _, level, at in {(r.id, r.ip, r.url, r.level, r.times) for r in odd_logs.collect() if r.ip is not None and r.times and " 24:" not in r.times}:
+        requests.setdefault(ip, []).append((dt.datetime.fromisoformat(at), level == "error"))
+    want = []
+    for ip, seen in requests.items():
+        last = None
+        for at, error in sorted(seen):
+            if last is None or (at - last).total_seconds() > gap:
+                want.append([ip, at, at, 0, 0])
+            want[-1][2:] = [at, want[-1][3] + 1, want[-1][4] + error]
+            last = at
+    assert sorted(map(list, S.client_sessions(S.client_requests(odd_logs), gap).collect())) == sorted(want)
+
+
+def test_requests_are_shuffled_once_and_without_their_pages(odd_logs):
+    plan = S.client_sessions(S.client_requests(odd_logs))._jdf.queryExecution().executedPlan().toString()
+    deals = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert [line.split("hashpartitioning(")[1].count("#") for line in deals] == [1, 2]  # parts by client, requests by client and stretch
+    window = next(line for line in plan.splitlines() if "Sort [" in line and "_page" in line)
+    assert "url#" not in window
+
+
 @pytest.fixture(scope="module")
 def families(spark):
     return spark.createDataFrame([("people", "info", True, 3)], "tbl string, family string, replicated boolean, max_versions int")

client_sessions: shuffle each request once, without its url

Symptom: client_sessions shuffled 203 MB for 26 MB of stored logs, far more than it reads.
Evidence: four shuffles in a row: all requests with their urls to drop copies (87 MB), then counts per second (41 MB), the same counts by day (42 MB), and the parts of sessions (32 MB).
Fix: requests are shuffled by client and five-minute stretch. Copies are dropped and parts of sessions built there; one more shuffle by client joins the parts. A hash of the url tells copies apart, so the url stays behind.
Effect: at 1 GB of input CPU 430 -> 414 s, shuffle 2.07 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 604 MB; at 6 GB of input CPU 1665 -> 1362 s, shuffle 12.46 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 380 -> 354 s, shuffle 1.86 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 503 MB.

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from weave.functions.times import parse_datetime
 
 GAP_SECONDS = 1800
+# Short enough for one task to hold the busiest client's requests, long enough to leave few parts to join.
+STRETCH = "5 minutes"
 
 
 def client_requests(logs: DataFrame) -> DataFrame:
-    """The distinct log records with a client address and a real time: id, ip, url, level, ts."""
-    requests = logs.select("id", "ip", "url", "level", parse_datetime(F.col("times")).alias("ts"))
-    return requests.filter("ip IS NOT NULL AND ts IS NOT NULL").distinct()
+    """The distinct log records with a client address and a real time: id, ip, url, level, ts and the ``stretch`` of time around ts.
+
+    What one client requests in one stretch is shuffled to one place, where copies are dropped and ``client_sessions``
+    goes on. Copies are told by a hash of the url, so the url itself is only shuffled for callers that use it.
+    """
+    requests = logs.select("id", "ip", "url", F.xxhash64("url").alias("_page"), "level", parse_datetime(F.col("times")).alias("ts"))
+    requests = requests.filter("ip IS NOT NULL AND ts IS NOT NULL").withColumn("stretch", F.window("ts", STRETCH)["start"])
+    copies = Window.partitionBy("ip", "stretch", "ts", "id", "level", "_page").orderBy("ts")
+    return requests.repartition("ip", "stretch").withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy", "_page")
 
 
 def _starts(time: Column, previous: Column, gap_seconds: int) -> Column:
@@ -25,19 +33,20 @@ def _starts(time: Column, previous: Column, gap_seconds: int) -> Column:
 def client_sessions(requests: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """One row per client and session: ip, started, ended, requests, errors.
 
-    Requests are first counted per client and second, then put together day by day, and the parts are joined where
-    they touch. So the busiest address costs a task one day's seconds, and the last step sees at most one part for each
-    day and each silence, however many requests there are.
+    Requests are first put together within each stretch of time, and the parts are joined where they touch. So the
+    busiest address costs a task one stretch's requests, and the last step sees at most one part for each stretch and
+    each silence, however many requests there are.
     """
-    seconds = requests.groupBy("ip", "ts").agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("level") == "error").alias("errors"))
     totals = [F.sum("requests").alias("requests"), F.sum("errors").alias("errors")]
 
-    in_day = Window.partitionBy("ip", "day").orderBy("ts")
+    in_stretch = Window.partitionBy("ip", "stretch").orderBy("ts")
     parts = (
-        seconds.withColumn("day", F.to_date("ts"))
-        .withColumn("start", _starts(F.col("ts"), F.lag("ts").over(in_day), gap_seconds))
-        .withColumn("part", F.sum("start").over(in_day))
-        .groupBy("ip", "day", "part").agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), *totals)
+        requests.withColumn("start", _starts(F.col("ts"), F.lag("ts").over(in_stretch), gap_seconds))
+        .withColumn("part", F.sum("start").over(in_stretch))
+        .groupBy("ip", "stretch", "part").agg(
+            F.min("ts").alias("started"), F.max("ts").alias("ended"),
+            F.count(F.lit(1)).alias("requests"), F.count_if(F.col("level") == "error").alias("errors"),
+        )
     )
     by_time = Window.partitionBy("ip").orderBy("started")
     return (
